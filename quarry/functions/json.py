@@ -70,24 +70,25 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+# VARIANT type name (as ``schema_of_variant`` starts it) -> JSON kind.
+_KINDS = {
+    "VOID": "null", "BOOLEAN": "boolean",
+    "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
+    "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number",
+    "STRING": "string", "OBJECT": "object", "ARRAY": "array",
+}
+
+
 def kind(v: Column) -> Column:
     """JSON kind of a VARIANT: null, boolean, integer, number, string, object or array.
 
-    NULL when the VARIANT is SQL NULL (an absent key).  Branch on a kind that
-    an earlier projection stored as a column: inside CASE branches Spark does
-    not share repeated subexpressions.
+    NULL when the VARIANT is SQL NULL (an absent key).  The type name is looked
+    up in a map so that the schema is computed once per value; branch on a
+    kind that an earlier projection stored as a column.
     """
-    head = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
-    return (
-        F.when(head == "VOID", F.lit("null"))
-        .when(head == "BOOLEAN", "boolean")
-        .when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(head.isin("DECIMAL", "DOUBLE", "FLOAT"), "number")
-        .when(head == "STRING", "string")
-        .when(head == "OBJECT", "object")
-        .when(head == "ARRAY", "array")
-        .otherwise(F.lower(head))
-    )
+    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    lookup = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    return F.element_at(lookup, head)
 
 
 def object_keys(doc: Column) -> Column:

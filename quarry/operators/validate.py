@@ -28,7 +28,7 @@ def processing_clock() -> Column:
     return F.unix_millis(F.current_timestamp())
 
 
-def observe_decode(decoded: DataFrame, name: str | None = None) -> DataFrame:
+def observe_decode(decoded: DataFrame, name: str | None = None, doc: str = "doc") -> DataFrame:
     """Count messages and decoded documents as observed metrics of the query.
 
     Besides reporting decode health at no extra pass, the metrics node keeps
@@ -39,7 +39,7 @@ def observe_decode(decoded: DataFrame, name: str | None = None) -> DataFrame:
     return decoded.observe(
         name,
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("doc").isNotNull()).alias("decoded"),
+        F.count_if(F.col(doc).isNotNull()).alias("decoded"),
     )
 
 
