@@ -35,7 +35,8 @@ def completeness_tenths() -> Column:
         off = off + F.when(k.isNull() | (k == "null"), 1).otherwise(0)
     has_length = F.col("metadata_kind").isin("string", "object", "array")
     meta_off = F.when(~J.truthy("metadata"), F.lit(1)).when(has_length, F.lit(0))
-    return F.greatest(F.lit(10) - off - meta_off, F.lit(0))
+    # greatest() skips NULLs, so keep an unscorable row NULL explicitly.
+    return F.when(meta_off.isNotNull(), F.greatest(F.lit(10) - off - meta_off, F.lit(0)))
 
 
 def score_completeness() -> Column:
