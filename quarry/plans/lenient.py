@@ -87,6 +87,29 @@ def inserted_rows(target: DataFrame, events: DataFrame) -> DataFrame:
     return stored.unionByName(new.select("event_id", *BUSINESS_COLUMNS, "created_at"))
 
 
+# Reference SQL (DuckDB dialect) for the stored-table rollups; tests compare the jobs with it.
+
+COMPANY_ANALYTICS_SQL = """
+SELECT company_id, count(*) AS total_events, max("timestamp") AS last_event_timestamp,
+       CAST(CASE WHEN count(data_quality_score) > 0 THEN
+         ((2 * sum(CAST(data_quality_score * 100 AS BIGINT)) + count(data_quality_score))
+          // (2 * count(data_quality_score))) / 100 END AS DECIMAL(3, 2)) AS avg_data_quality
+FROM business_events
+GROUP BY company_id
+"""
+
+EVENT_TYPE_SUMMARY_SQL = """
+SELECT event_type, count(*) AS total_count,
+       count(DISTINCT company_id) AS unique_companies,
+       CAST(CASE WHEN count(data_quality_score) > 0 THEN
+         ((2 * sum(CAST(data_quality_score * 100 AS BIGINT)) + count(data_quality_score))
+          // (2 * count(data_quality_score))) / 100 END AS DECIMAL(3, 2)) AS avg_quality_score,
+       make_timestamp((arg_max("timestamp", (created_at, event_id)) // 1000) * 1000000) AS last_occurrence
+FROM business_events
+GROUP BY event_type
+"""
+
+
 # --------------------------------------------------------------------------- jobs
 
 

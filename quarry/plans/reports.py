@@ -31,6 +31,63 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- gold table
 
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what some of these reports return; tests compare the jobs with it.
+
+TOTAL_EVENTS_SQL = "SELECT count(*) AS total_events FROM gold_events"
+
+CONTEXT_DISTRIBUTION_SQL = (
+    "SELECT business_context, count(*) AS event_count FROM gold_events GROUP BY business_context"
+)
+
+OVERVIEW_STATS_SQL = """
+SELECT count(*) AS total_events,
+       count(DISTINCT company_id) AS unique_companies,
+       count(DISTINCT event_type) AS event_types,
+       coalesce(avg(CAST(data_quality_score AS DOUBLE)), 0) AS avg_quality_score
+FROM gold_events
+"""
+
+RECENT_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, event_id) AS INTEGER) AS rank,
+       event_id, event_type, company_id, make_timestamp("timestamp" * 1000) AS event_time,
+       data_quality_score
+FROM gold_events
+ORDER BY "timestamp" DESC, event_id
+LIMIT 5
+"""
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+  SELECT group_id, kafka_partition,
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+  FROM group_offsets WHERE topic = 'raw-events'
+  GROUP BY group_id, kafka_partition
+), ends AS (
+  SELECT kafka_partition, max(kafka_offset) + 1 AS end_offset FROM raw_topic GROUP BY kafka_partition
+)
+SELECT l.group_id, l.kafka_partition, l.committed_offset,
+       CAST(coalesce(e.end_offset, 0) AS BIGINT) AS end_offset,
+       CAST(greatest(coalesce(e.end_offset, 0) - l.committed_offset, 0) AS BIGINT) AS lag
+FROM latest l LEFT JOIN ends e USING (kafka_partition)
+"""
+
+DAILY_ROLLUP_FROM_HOURLY_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (company_id, event_type, business_context, date_hour) * FROM summary_state
+)
+SELECT company_id, event_type, business_context, CAST(timezone('UTC', date_hour) AS DATE) AS day,
+       sum(event_count) AS event_count, count(*) AS hours,
+       CAST(CASE WHEN sum(CASE WHEN avg_data_quality_score IS NOT NULL THEN event_count END) > 0 THEN
+         ((2 * sum(CASE WHEN avg_data_quality_score IS NOT NULL
+                        THEN CAST(avg_data_quality_score * 100 AS BIGINT) * event_count END)
+           + sum(CASE WHEN avg_data_quality_score IS NOT NULL THEN event_count END))
+          // (2 * sum(CASE WHEN avg_data_quality_score IS NOT NULL THEN event_count END))) / 100
+       END AS DECIMAL(3, 2)) AS avg_data_quality_score
+FROM s
+GROUP BY company_id, event_type, business_context, CAST(timezone('UTC', date_hour) AS DATE)
+"""
+
 
 def total_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.total_events(tables.gold_events(spark, base_dir))
