@@ -190,6 +190,18 @@ def incremental_type_rollups_job(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
+def company_analytics_refreshed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-company analytics over ``business_events`` as it stands after the archive load.
+
+    Unlike the insert-only rollups, updates of stored ids count with their
+    new values: the refreshed view of the same figures.
+    """
+    merged = upsert_business(tables.business_events(spark, base_dir), enriched(_objects(spark, base_dir)))
+    analytics = rollups.company_analytics(merged)
+    contexts = rollups.company_context_counts(merged)
+    return analytics.join(contexts, "company_id", "left")
+
+
 def company_analytics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.company_analytics(tables.business_events(spark, base_dir))
 
