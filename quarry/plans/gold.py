@@ -117,19 +117,21 @@ def upsert_change_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_to_gold_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """gold_events after loading all silver events (batch form of the silver -> gold stream)."""
-    merged = merge_gold(tables.gold_events(spark, base_dir), strict.silver(_raw(spark, base_dir)))
+    payload = tuple(c for c in strict.SILVER_PAYLOAD if c not in ("raw_text", "msg_key"))
+    merged = merge_gold(tables.gold_events(spark, base_dir), strict.silver(_raw(spark, base_dir), payload))
     return merged.select("event_id", *GOLD_COLUMNS)
 
 
 def hourly_summary_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    silver = strict.silver(_raw(spark, base_dir))
+    silver = strict.silver(_raw(spark, base_dir), strict.ROLLUP_PAYLOAD)
     fresh = new_silver(loadable(silver), tables.gold_events(spark, base_dir))
     partials = rollups.hourly_summary_partials(fresh)
     return merge_summary(tables.summary_state(spark, base_dir), partials)
 
 
 def gold_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    silver = strict.silver(_raw(spark, base_dir)).filter(F.col("event_id").isNotNull()).select(
+    silver = strict.silver(_raw(spark, base_dir), strict.ROLLUP_PAYLOAD).filter(
+        F.col("event_id").isNotNull()).select(
         "event_id", F.col("data_quality_score").alias("silver_score"),
         F.col("business_context").alias("silver_context"), F.lit(True).alias("_in_s"))
     gold = tables.gold_events(spark, base_dir).select(
@@ -170,4 +172,6 @@ def conform(silver: DataFrame) -> DataFrame:
 
 
 def conform_to_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return conform(strict.silver(_raw(spark, base_dir))).select("event_id", "conforms", "violations")
+    payload = ("event_type", "company_id", "user_id", "timestamp", "ip_address", "session_id",
+               "data_quality_score", "business_context", "partition_key")
+    return conform(strict.silver(_raw(spark, base_dir), payload)).select("event_id", "conforms", "violations")

@@ -297,7 +297,7 @@ def redelivery_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrival_report_job(spark: SparkSession, base_dir: str, threshold_ms: int = 3_600_000) -> DataFrame:
-    s = strict.silver(_raw(spark, base_dir)).filter(F.col("timestamp").isNotNull())
+    s = strict.silver(_raw(spark, base_dir), strict.ROLLUP_PAYLOAD).filter(F.col("timestamp").isNotNull())
     delay = F.unix_millis(F.col("kafka_ts")) - F.col("timestamp")
     s = s.withColumns({"delay": delay, "day": F.to_date(F.timestamp_millis(F.col("timestamp")))})
     out = s.groupBy("day").agg(

@@ -63,9 +63,19 @@ SILVER_PAYLOAD = (
 )
 
 
-def silver(raw: DataFrame) -> DataFrame:
-    """Silver events: the first valid message per event id, enriched."""
-    return dedup_first_seen(strict_events(raw), SILVER_PAYLOAD)
+# Silver columns the rollups need; carrying only these keeps the raw payload out
+# of the deduplication shuffle.
+ROLLUP_PAYLOAD = ("event_type", "company_id", "timestamp", "data_quality_score", "business_context")
+
+
+def silver(raw: DataFrame, payload=SILVER_PAYLOAD) -> DataFrame:
+    """Silver events: the first valid message per event id, enriched.
+
+    ``payload`` names the columns carried through deduplication (the arrival
+    position is always kept); pass a narrower one when the whole event is not
+    needed.
+    """
+    return dedup_first_seen(strict_events(raw), payload)
 
 
 # --------------------------------------------------------------------------- jobs
@@ -139,16 +149,17 @@ def context_by_prefix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver events of the raw topic (the batch form of the bronze -> silver stream)."""
-    return silver(_raw(spark, base_dir)).select(*SILVER_COLUMNS)
+    payload = [c for c in SILVER_COLUMNS if c not in ("event_id", *ARRIVAL)]
+    return silver(_raw(spark, base_dir), payload).select(*SILVER_COLUMNS)
 
 
 def company_type_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.company_type_activity(silver(_raw(spark, base_dir)))
+    return rollups.company_type_activity(silver(_raw(spark, base_dir), ROLLUP_PAYLOAD))
 
 
 def hourly_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.hourly_summary(silver(_raw(spark, base_dir)))
+    return rollups.hourly_summary(silver(_raw(spark, base_dir), ROLLUP_PAYLOAD))
 
 
 def hourly_summary_by_arrival_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.hourly_summary(silver(_raw(spark, base_dir)), by_arrival=True)
+    return rollups.hourly_summary(silver(_raw(spark, base_dir), ROLLUP_PAYLOAD), by_arrival=True)
