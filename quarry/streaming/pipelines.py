@@ -103,16 +103,66 @@ def compact_silver(updates: DataFrame) -> DataFrame:
     return first_per_key(updates, ["event_id"], ARRIVAL, SILVER_STATE_FIELDS)
 
 
-def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str) -> dict[str, str]:
+def _silver_batch(out_dir: str, gold_start: DataFrame | None):
+    """foreachBatch function of the silver query: silver rows, rollups and gold per micro-batch."""
+    from quarry.streaming import incremental as inc
+
+    silver_path = os.path.join(out_dir, "silver")
+
+    def process(emitted: DataFrame, batch_id: int) -> None:
+        spark = emitted.sparkSession
+        emitted = emitted.persist()
+        prev = inc.earlier_batches(spark, silver_path, batch_id)
+        if prev is not None:
+            before = compact_silver(
+                inc.null_safe_join(prev.drop("batch_id"), emitted.select("event_id"), ["event_id"], "left_semi"))
+            pos = before.select("event_id", F.struct(*ARRIVAL).alias("_was"))
+            j = inc.null_safe_join(emitted, pos, ["event_id"], "left")
+            changed = j.filter(F.col("_was").isNull() | (F.col("_was") != F.struct(*ARRIVAL))).drop("_was")
+            new_rows = j.filter(F.col("_was").isNull()).drop("_was")
+            moved_to = j.filter(F.col("_was").isNotNull() & (F.col("_was") != F.struct(*ARRIVAL))).drop("_was")
+            moved_from = inc.null_safe_join(before, moved_to.select("event_id"), ["event_id"], "left_semi")
+            has_moves = moved_to.limit(1).count() > 0
+        else:
+            changed = new_rows = emitted
+            moved_to = moved_from = emitted.limit(0)
+            has_moves = False
+        inc.write_batch(changed, silver_path, batch_id)
+
+        def silver_now() -> DataFrame:
+            rows = spark.read.parquet(silver_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+            return compact_silver(rows)
+
+        rollups_to_keep = [inc.ACTIVITY, inc.HOURLY]
+        if gold_start is not None:
+            rollups_to_keep.append(inc.new_in_gold_rollup(gold_start))
+        for r in rollups_to_keep:
+            inc.update_rollup(spark, r, os.path.join(out_dir, r.name), batch_id,
+                              new_rows, moved_from, moved_to, silver_now, has_moves)
+        if gold_start is not None:
+            inc.update_gold(spark, os.path.join(out_dir, "gold"), batch_id, gold_start, changed)
+        emitted.unpersist()
+
+    return process
+
+
+def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str, gold_start: DataFrame | None = None) -> dict[str, str]:
     """Run silver deduplication and dead-lettering until the available input is consumed.
 
-    Folders: ``silver`` (emitted rows per micro-batch), ``dead_letters``
-    (rejects per micro-batch) and ``_checkpoints``.  Run it again with more
-    input and it continues from the checkpoint.
+    Folders: ``silver`` (changed silver rows per micro-batch),
+    ``company_type_activity`` and ``hourly_summary`` (rollup partials of the
+    keys each micro-batch touched), ``dead_letters`` (rejects per
+    micro-batch) and ``_checkpoints``.  With ``gold_start`` (the gold table
+    before the stream) it also keeps ``gold`` (one version per micro-batch)
+    and ``hourly_new_in_gold`` (partials of events new to gold).  Run it again
+    with more input and it continues from the checkpoint.
     """
     paths = {k: os.path.join(out_dir, k) for k in ("silver", "dead_letters")}
     ck = os.path.join(out_dir, "_checkpoints")
-    _run(silver_updates(raw_stream), paths["silver"], os.path.join(ck, "silver"), "update")
+    q = (silver_updates(raw_stream).writeStream.outputMode("update")
+         .option("checkpointLocation", os.path.join(ck, "silver"))
+         .foreachBatch(_silver_batch(out_dir, gold_start)).trigger(availableNow=True).start())
+    q.awaitTermination()
     rejects = validate.dead_letters(strict.routed(raw_stream)).withColumn("created_at", F.current_timestamp())
     _run(rejects, paths["dead_letters"], os.path.join(ck, "dead_letters"))
     return paths
@@ -193,16 +243,30 @@ def stream_dead_letters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dead_letter_rows(spark, out)
 
 
+def company_type_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    from quarry.streaming import incremental as inc
+
+    path = os.path.join(out_dir, inc.ACTIVITY.name)
+    return inc.finish_activity(inc.read_rollup(spark, path, inc.ACTIVITY.key))
+
+
+def hourly_summary_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    from quarry.streaming import incremental as inc
+
+    path = os.path.join(out_dir, inc.HOURLY.name)
+    return inc.finish_hourly(inc.read_rollup(spark, path, inc.HOURLY.key))
+
+
 def stream_company_type_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _work(spark, "company_type_activity")
     run_bronze_to_silver(_stream_of(spark, base_dir), out)
-    return rollups.company_type_activity(silver_table(spark, out))
+    return company_type_activity_table(spark, out)
 
 
 def stream_hourly_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _work(spark, "hourly_summary")
     run_bronze_to_silver(_stream_of(spark, base_dir), out)
-    return rollups.hourly_summary(silver_table(spark, out))
+    return hourly_summary_table(spark, out)
 
 
 def stream_ingest_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,12 +282,28 @@ def lenient_topic_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_silver_to_gold_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silver from the stream merged into gold_events (the batch merge over the stream's silver)."""
+    """gold_events after the stream upserted each micro-batch of silver rows."""
     from quarry.plans import gold
     from quarry.sources import tables
 
     out = _work(spark, "silver_to_gold")
-    run_bronze_to_silver(_stream_of(spark, base_dir), out)
-    merged = gold.merge_gold(tables.gold_events(spark, base_dir), silver_table(spark, out))
-    return merged.select("event_id", *gold.GOLD_COLUMNS)
+    run_bronze_to_silver(_stream_of(spark, base_dir), out, gold_start=tables.gold_events(spark, base_dir))
+    return gold_table(spark, out).select("event_id", *gold.GOLD_COLUMNS)
+
+
+def gold_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest gold version the stream wrote."""
+    versions = spark.read.parquet(os.path.join(out_dir, "gold"))
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return versions.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def hourly_merge_table(spark: SparkSession, out_dir: str, stored: DataFrame) -> DataFrame:
+    """The stored hourly rollup merged with the stream's partials of events new to gold."""
+    from quarry.plans import gold
+    from quarry.streaming import incremental as inc
+
+    path = os.path.join(out_dir, "hourly_new_in_gold")
+    partials = inc.hourly_partials_for_merge(inc.read_rollup(spark, path, inc.HOURLY.key))
+    return gold.merge_summary(stored, partials)
 

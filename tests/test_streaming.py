@@ -54,6 +54,36 @@ def test_stream_equals_batch_across_restart(spark, small):
     assert sorted(dl_stream.collect()) == sorted(dl_batch.collect())
 
 
+def test_incremental_rollups_and_gold_equal_batch(spark, small):
+    from quarry.operators import rollups
+    from quarry.plans import gold
+
+    # A split where later files carry earlier arrivals of ids seen before
+    # (offset modulo the number of parts), so corrections happen.
+    _, paths = _split_topic(spark, small, 3)
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = tables.gold_events(spark, small)
+    _stage(paths, 2, feed)
+    streams.run_bronze_to_silver(streams.topic_file_stream(spark, feed, files_per_trigger=1), out, start)
+    _stage(paths, 3, feed)
+    streams.run_bronze_to_silver(streams.topic_file_stream(spark, feed, files_per_trigger=1), out, start)
+
+    raw = tables.raw_topic(spark, small)
+    silver = strict.silver(raw)
+    pairs = [
+        (streams.company_type_activity_table(spark, out), rollups.company_type_activity(silver)),
+        (streams.hourly_summary_table(spark, out), rollups.hourly_summary(silver)),
+        (streams.hourly_merge_table(spark, out, tables.summary_state(spark, small)),
+         gold.merge_summary(tables.summary_state(spark, small), rollups.hourly_summary_partials(
+             gold.new_silver(gold.loadable(silver), start)))),
+        (streams.gold_table(spark, out).drop("processed_at"),
+         gold.merge_gold(start, silver).select("event_id", *gold.GOLD_COLUMNS).drop("processed_at")),
+    ]
+    for got, expected in pairs:
+        assert sorted(got.collect(), key=repr) == sorted(expected.select(*got.columns).collect(), key=repr)
+
+
 def test_replayed_micro_batch_adds_nothing(spark, small):
     feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
