@@ -51,7 +51,7 @@ def loadable(events: DataFrame) -> DataFrame:
     ).withColumn("timestamp", F.col("timestamp_int"))
 
 
-def upsert_business(target: DataFrame, events: DataFrame, merge_time=None) -> DataFrame:
+def upsert_business(target: DataFrame, events: DataFrame, merge_time=None, order=LOAD_ORDER) -> DataFrame:
     """Merge enriched events (in load order) into ``business_events``.
 
     New ids take company, user and timestamp from their first row and the
@@ -61,7 +61,7 @@ def upsert_business(target: DataFrame, events: DataFrame, merge_time=None) -> Da
     """
     merge_time = merge_time if merge_time is not None else F.current_timestamp()
     batch = upsert.collapse_batch(
-        loadable(events), "event_id", LOAD_ORDER,
+        loadable(events), "event_id", order,
         first_cols=("company_id", "user_id", "timestamp"),
         last_cols=("event_type", "business_context", "data_quality_score", "metadata"),
     )

@@ -256,9 +256,17 @@ def jsonl_lines(raw: DataFrame) -> DataFrame:
     return ordered.row_number(lines, ["kafka_partition", "kafka_offset"], "line_no").select("line_no", "raw_line")
 
 
-def parse_jsonl(lines: DataFrame) -> DataFrame:
-    """Mark lines that are strict JSON objects and read the flat event keys from them."""
+def parse_jsonl(lines: DataFrame, fail_fast: bool = False) -> DataFrame:
+    """Mark lines that are strict JSON objects and read the flat event keys from them.
+
+    With ``fail_fast`` the job stops at the first line that does not parse
+    (the task fails with the line number) instead of marking it.
+    """
     d = lines.withColumn("doc", J.strict_object(F.col("raw_line")))
+    if fail_fast:
+        d = d.withColumn("doc", F.when(F.col("doc").isNotNull(), F.col("doc")).otherwise(
+            F.raise_error(F.concat(F.lit("line does not parse as a JSON object: "),
+                                   F.col("line_no").cast("string")))))
     d = J.extract(validate.observe_decode(d), ("event_id", "event_type", "company_id", "timestamp"))
     return d.select(
         "line_no", "raw_line", F.col("doc").isNotNull().alias("parsed"),
@@ -270,6 +278,7 @@ def parse_jsonl(lines: DataFrame) -> DataFrame:
 
 
 def jsonl_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw topic rendered as JSON-lines text and parsed line by line."""
     return parse_jsonl(jsonl_lines(tables.raw_topic(spark, base_dir)))
 
 

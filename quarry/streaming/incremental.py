@@ -100,11 +100,23 @@ HOURLY_KEY = ("company_id", "event_type", "business_context", "date_hour")
 class Rollup:
     """A rollup kept from silver rows: how to key rows and build partials."""
 
-    def __init__(self, name: str, key: Sequence[str], rows: Callable, partials: Callable):
+    def __init__(self, name: str, key: Sequence[str], rows: Callable, partials: Callable,
+                 publish: Callable | None = None):
         self.name, self.key, self.rows, self.partials = name, tuple(key), rows, partials
+        self.publish = publish
 
 
-ACTIVITY = Rollup("company_type_activity", ACTIVITY_KEY, activity_rows, activity_partials)
+def activity_messages(partials: DataFrame) -> DataFrame:
+    """Updated per-(company, type) rows as analytics-topic messages keyed by company and type."""
+    rows = finish_activity(partials.filter(F.col("n") > 0))
+    return rows.select(
+        F.lit("analytics").alias("topic"),
+        F.concat_ws("_", F.coalesce(F.col("company_id"), F.lit("null")), F.col("event_type")).alias("key"),
+        F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("value"),
+    )
+
+
+ACTIVITY = Rollup("company_type_activity", ACTIVITY_KEY, activity_rows, activity_partials, activity_messages)
 HOURLY = Rollup("hourly_summary", HOURLY_KEY, hourly_rows, hourly_partials)
 
 
@@ -196,6 +208,9 @@ def update_rollup(
         merged = null_safe_join(merged, affected, key, "left_anti")
         merged = merged.unionByName(recomputed.select(*merged.columns)).unionByName(emptied)
     write_batch(merged, path, batch_id)
+    if rollup.publish is not None:
+        published = rollup.publish(spark.read.parquet(os.path.join(path, f"batch_id={batch_id}")))
+        write_batch(published, os.path.join(os.path.dirname(path), "analytics_topic"), batch_id)
 
 
 # --------------------------------------------------------------------------- gold
@@ -230,6 +245,11 @@ def update_gold(spark: SparkSession, path: str, batch_id: int, start: DataFrame,
 
     current = gold_version(spark, path, batch_id, start)
     rows = gold_plan.loadable(changed)
+    # Rows the table cannot take are dead-lettered with the constraints they break.
+    rejects = gold_plan.conform(changed).filter(~F.col("conforms")).select(
+        "event_id", "kafka_partition", "kafka_offset", "violations",
+        F.lit("constraint_violation").alias("error_type"))
+    write_batch(rejects, os.path.join(os.path.dirname(path), "gold_rejects"), batch_id)
     stream_owned = rows.join(start.select("event_id"), "event_id", "left_anti").select("event_id")
     base = current.join(stream_owned, "event_id", "left_anti")
     batch = upsert.collapse_batch(rows, "event_id", ARRIVAL, gold_plan.INSERT_FIRST, gold_plan.UPDATE_COLUMNS)

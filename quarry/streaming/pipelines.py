@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import rollups, validate
 from quarry.operators.dedup import ARRIVAL
+from quarry.plans import lenient as lenient_plan
 from quarry.plans import reports, strict
 from quarry.sources.tables import RAW_TOPIC_SCHEMA
 
@@ -202,20 +203,63 @@ def ingest_metrics_table(spark: SparkSession, out_dir: str, window_seconds: int
     return reports.finish_metrics(last.drop("batch_id"), window_seconds)
 
 
-def run_lenient_topic(raw_stream: DataFrame, out_dir: str) -> str:
-    """Lenient validation and enrichment of the topic (no type list, no deduplication)."""
-    decoded = validate.decode_messages(raw_stream)
+LENIENT_TOPIC_COLUMNS = ("kafka_partition", "kafka_offset", "event_id", "event_type", "data_quality_score",
+                         "business_context", "partition_key", "pipeline_version")
+
+
+def lenient_topic_rows(raw_stream: DataFrame) -> DataFrame:
+    """Lenient validation and enrichment of topic messages (no type list, no deduplication)."""
     from quarry.functions import json as J
     from quarry.operators import enrich
 
+    decoded = validate.decode_messages(raw_stream)
     d = J.extract(decoded, validate.LENIENT_FIELDS, json_names=("metadata",))
     d = d.withColumn("error_type", validate.lenient_error()).filter(F.col("error_type").isNull())
     e = enrich.enrich_lenient(d.withColumn("event_id", F.col("event_id_text")))
-    out = e.select("kafka_partition", "kafka_offset", "event_id", F.col("event_type_text").alias("event_type"),
-                   "data_quality_score", "business_context", "partition_key", "pipeline_version")
-    path = os.path.join(out_dir, "lenient")
-    _run(out, path, os.path.join(out_dir, "_checkpoints", "lenient"))
-    return path
+    return e.withColumns({
+        "event_type": F.col("event_type_text"),
+        "company_id": F.col("company_id_text"),
+        "user_id": F.col("user_id_text"),
+        "timestamp_int": J.integer_value("timestamp"),
+        "metadata": F.coalesce(F.col("metadata_json"), F.lit("{}")),
+    }).drop("doc", "value", "raw_text")
+
+
+def _lenient_batch(out_dir: str, business_start: DataFrame | None):
+    """foreachBatch function: enriched rows, enriched archive and a business_events version."""
+    import datetime as dt
+
+    from quarry.plans import publish
+    from quarry.streaming import incremental as inc
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        rows = rows.persist()
+        inc.write_batch(rows.select(*LENIENT_TOPIC_COLUMNS), os.path.join(out_dir, "lenient"), batch_id)
+        day = dt.datetime.now(dt.timezone.utc).date()
+        ordered_rows = rows.withColumnsRenamed({"kafka_ts": "last_modified"}).withColumn(
+            "object_key", F.format_string("%010d:%020d", F.col("kafka_partition"), F.col("kafka_offset")))
+        archive = publish.enriched_archive(ordered_rows, day).withColumn("processing_date", F.lit(day))
+        inc.write_batch(archive, os.path.join(out_dir, "enriched_archive"), batch_id)
+        if business_start is not None:
+            path = os.path.join(out_dir, "business_events")
+            history = inc.earlier_batches(spark, path, batch_id)
+            last = history.agg(F.max("batch_id")).first()[0] if history is not None else None
+            base = business_start if last is None else history.filter(F.col("batch_id") == last).drop("batch_id")
+            merged = lenient_plan.upsert_business(base, rows, order=ARRIVAL).drop("_action")
+            inc.write_batch(merged, path, batch_id)
+        rows.unpersist()
+
+    return process
+
+
+def run_lenient_topic(raw_stream: DataFrame, out_dir: str, business_start: DataFrame | None = None) -> str:
+    """Run the lenient flow over the topic: enriched rows, enriched archive, business_events upserts."""
+    q = (lenient_topic_rows(raw_stream).writeStream.outputMode("append")
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "lenient"))
+         .foreachBatch(_lenient_batch(out_dir, business_start)).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return os.path.join(out_dir, "lenient")
 
 
 # --------------------------------------------------------------------------- jobs over a fresh run
@@ -276,8 +320,10 @@ def stream_ingest_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lenient_topic_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from quarry.sources import tables
+
     out = _work(spark, "lenient_topic")
-    path = run_lenient_topic(_stream_of(spark, base_dir), out)
+    path = run_lenient_topic(_stream_of(spark, base_dir), out, tables.business_events(spark, base_dir))
     return read_batches(spark, path).drop("batch_id")
 
 
