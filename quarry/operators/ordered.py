@@ -4,6 +4,10 @@
 rows are range-partitioned on the order, each partition computes its local
 running value, and a table with one total per partition (as many rows as
 partitions) supplies the offsets, broadcast to every task.
+
+The range bounds come from a sample, so the partitioned rows are checkpointed
+(to the folder in ``spark.checkpoint.dir``) before they are used twice: both
+uses must see the same partition of every row.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ def running_sum(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.withColumn("_v", value).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
     local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum("_v").over(local_w))
     totals = ranged.groupBy("_pid").agg(F.sum("_v").alias("_t"))

@@ -72,6 +72,45 @@ SELECT l.group_id, l.kafka_partition, l.committed_offset,
 FROM latest l LEFT JOIN ends e USING (kafka_partition)
 """
 
+TABLE_PREVIEW_SQL = "SELECT * FROM gold_events"
+
+INGEST_GROWTH_SQL = """
+WITH w AS (
+  SELECT to_timestamp((epoch_us(created_at) // 2000000) * 2) AS window_start, count(*) AS new_events
+  FROM gold_events WHERE created_at IS NOT NULL GROUP BY 1
+)
+SELECT window_start, new_events,
+       sum(new_events) OVER (ORDER BY window_start ROWS UNBOUNDED PRECEDING) AS running_total
+FROM w
+"""
+
+TOPIC_SOURCE_SQL = "SELECT msg_key, value, topic, kafka_partition, kafka_offset, kafka_ts FROM raw_topic"
+
+RETENTION_EXPIRE_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts FROM raw_topic
+WHERE kafka_ts >= (SELECT max(kafka_ts) FROM raw_topic) - INTERVAL 7 DAY
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH g AS (SELECT min(group_id) AS group_id FROM group_offsets),
+latest AS (
+  SELECT o.kafka_partition, arg_max(o.committed_offset, (o.committed_at, o.committed_offset)) AS start_at
+  FROM group_offsets o JOIN g USING (group_id)
+  WHERE o.topic = 'raw-events' GROUP BY o.kafka_partition
+)
+SELECT r.kafka_partition, r.kafka_offset, r.kafka_ts, r.msg_key, r.value
+FROM raw_topic r LEFT JOIN latest l USING (kafka_partition)
+WHERE l.start_at IS NULL OR r.kafka_offset >= l.start_at
+"""
+
+ARCHIVE_LISTING_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (bucket, object_key) object_key, size_bytes, last_modified
+  FROM archive_objects WHERE starts_with(object_key, 'raw-events/')
+)
+SELECT object_key, size_bytes, last_modified, count(*) OVER () AS total_objects FROM o
+"""
+
 DAILY_ROLLUP_FROM_HOURLY_SQL = """
 WITH s AS (
   SELECT DISTINCT ON (company_id, event_type, business_context, date_hour) * FROM summary_state
@@ -126,7 +165,8 @@ def ingest_growth(gold: DataFrame, interval_seconds: int = 2) -> DataFrame:
     start = F.timestamp_seconds(
         F.floor(F.unix_micros(F.col("created_at")) / F.lit(1_000_000 * interval_seconds)) * interval_seconds
     )
-    counts = gold.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("new_events"))
+    counts = gold.filter(F.col("created_at").isNotNull()).groupBy(start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("new_events"))
     return ordered.running_sum(counts, ["window_start"], F.col("new_events"), "running_total")
 
 

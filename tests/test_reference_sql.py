@@ -16,6 +16,13 @@ CASES = [
     ("recent_events", reports.RECENT_EVENTS_SQL, reports.recent_events_job),
     ("consumer_lag", reports.CONSUMER_LAG_SQL, reports.consumer_lag_job),
     ("daily_rollup_from_hourly", reports.DAILY_ROLLUP_FROM_HOURLY_SQL, reports.daily_rollup_from_hourly_job),
+    ("table_preview", reports.TABLE_PREVIEW_SQL, reports.table_preview_job),
+    ("ingest_growth", reports.INGEST_GROWTH_SQL, reports.ingest_growth_job),
+    ("topic_source", reports.TOPIC_SOURCE_SQL, reports.topic_source_job),
+    ("retention_expire", reports.RETENTION_EXPIRE_SQL, reports.retention_expire_job),
+    ("resume_from_committed_offsets", reports.RESUME_FROM_COMMITTED_OFFSETS_SQL,
+     reports.resume_from_committed_offsets_job),
+    ("archive_listing", reports.ARCHIVE_LISTING_SQL, reports.archive_listing_job),
     ("company_analytics", lenient.COMPANY_ANALYTICS_SQL, lenient.company_analytics_job),
     ("event_type_summary", lenient.EVENT_TYPE_SUMMARY_SQL, lenient.event_type_summary_job),
 ]
@@ -26,6 +33,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return Decimal(v).quantize(Decimal("0.01"))
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
@@ -34,7 +43,8 @@ def _norm(v):
 def _duck(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("gold_events", "business_events", "summary_state", "group_offsets", "raw_topic"):
+    for name in ("gold_events", "business_events", "summary_state", "group_offsets", "raw_topic",
+                 "archive_objects"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
