@@ -115,3 +115,20 @@ def jsonl_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_jsonl(lines: DataFrame, prefix: str) -> None:
     """Sharded text files of JSON lines under ``prefix``."""
     lines.select("line").write.mode("overwrite").text(prefix)
+
+
+def read_archive(spark: SparkSession, path: str, date_col: str, since: dt.date | None = None) -> DataFrame:
+    """Archive rows written by ``write_archive``; a ``since`` date prunes older partitions unread."""
+    rows = spark.read.parquet(path)
+    return rows if since is None else rows.filter(F.col(date_col) >= F.lit(since))
+
+
+def retained(spark: SparkSession, path: str, date_col: str, as_of: dt.datetime,
+             keep_for: dt.timedelta) -> DataFrame:
+    """Rows of a date-partitioned output still inside its retention window at ``as_of``.
+
+    Whole expired date partitions are skipped by partition pruning, so a
+    reader never touches expired data; the files themselves are left to the
+    storage's own lifecycle rules.
+    """
+    return read_archive(spark, path, date_col, (as_of - keep_for).date())
