@@ -103,3 +103,40 @@ def silver(raw_rows):
 
 def half_up(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def truthy(v):
+    return bool(v)
+
+
+def keyword_context(t):
+    for w, c in (("Transaction", "financial"), ("Account", "account_management"), ("User", "user_management")):
+        if w in t:
+            return c
+    return "other"
+
+
+def lenient_events(objects):
+    """objects: dicts with object_key, last_modified, content; passing events in load order."""
+    out = []
+    for o in sorted(objects, key=lambda o: (o["last_modified"], o["object_key"])):
+        key = o["object_key"]
+        if not (key.startswith("raw-events/") and key.endswith(".json")):
+            continue
+        obj = strict_object(o["content"].encode("utf-8"))
+        if obj is None or "event_id" not in obj or "event_type" not in obj:
+            continue
+        if not isinstance(obj["event_type"], str):
+            continue
+        tenths = 5 + 2 * truthy(obj.get("event_id")) + 2 * truthy(obj.get("event_type")) \
+            + 1 * truthy(obj.get("company_id"))
+        ts = obj.get("timestamp")
+        out.append({
+            "event_id": text(obj.get("event_id")), "event_type": obj["event_type"],
+            "company_id": text(obj.get("company_id")), "user_id": text(obj.get("user_id")),
+            "timestamp": ts if isinstance(ts, int) and not isinstance(ts, bool) else None,
+            "business_context": keyword_context(obj["event_type"]),
+            "data_quality_score": Decimal(min(tenths, 10)) / 10,
+            "metadata": json.loads(json.dumps(obj.get("metadata", {}))),
+        })
+    return out
