@@ -140,3 +140,58 @@ def lenient_events(objects):
             "metadata": json.loads(json.dumps(obj.get("metadata", {}))),
         })
     return out
+
+
+def strict_value(text):
+    """(ok, value) for text holding exactly one strict JSON value."""
+    try:
+        return True, json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_bad_constant)
+    except (ValueError, TypeError):
+        return False, None
+
+
+STAMPS = {
+    "context": "X-Message-Stamp-Orbis\\Shared\\Infrastructure\\Messenger\\Stamp\\NewContextStamp",
+    "time": "X-Message-Stamp-Orbis\\Core\\Messaging\\Messenger\\Stamp\\TimestampStamp",
+    "message": "X-Message-Stamp-Orbis\\Core\\Messaging\\Messenger\\Stamp\\MessageIdStamp",
+    "tracking": "X-Message-Stamp-Orbis\\Shared\\Infrastructure\\Messenger\\Stamp\\AmplitudeTrackStamp",
+}
+
+
+def envelope(element):
+    """Collected-event fields of an element, or None when it is rejected."""
+    if not isinstance(element, dict):
+        return None
+    headers = element.get("headers", {}) if "headers" in element else {}
+    if not isinstance(headers, dict):
+        return None
+    stamps = {}
+    for role, key in STAMPS.items():
+        if key in headers:
+            if not isinstance(headers[key], dict):
+                return None
+            stamps[role] = headers[key]
+    ctx = stamps.get("context", {})
+    return {
+        "event_type": text(headers["type"]) if "type" in headers else "UNKNOWN",
+        "user_id": text(ctx.get("userId")),
+        "company_id": text(ctx["accountId"]) if "accountId" in ctx else "unknown",
+        "message_id": text(stamps.get("message", {}).get("id")),
+    }
+
+
+def collect_rows(requests):
+    """requests: dicts with request_id, route, body; rows (request_id, index, error_type, fields)."""
+    rows = []
+    for r in requests:
+        if r["route"] != "collect":
+            continue
+        ok, value = strict_value(r["body"])
+        if not ok or not isinstance(value, (dict, list)):
+            rows.append((r["request_id"], None, "malformed_request", None))
+            continue
+        elements = [value] if isinstance(value, dict) else value
+        for i, el in enumerate(elements):
+            fields = envelope(el)
+            rows.append((r["request_id"], i, None if fields else "invalid_element", fields))
+    return rows
