@@ -51,6 +51,19 @@ def loadable(events: DataFrame) -> DataFrame:
     ).withColumn("timestamp", F.col("timestamp_int"))
 
 
+def rejects(objects: DataFrame) -> DataFrame:
+    """Archived objects the load refuses, with the reason: validation errors and store constraints."""
+    v = validated(objects)
+    invalid = v.filter(~F.col("is_valid")).select("object_key", "event_id", "error_type")
+    e = enriched(objects)
+    refused = e.filter(F.col("event_id").isNull() | F.col("company_id").isNull()
+                       | F.col("timestamp_int").isNull()).select(
+        "object_key", "event_id", F.lit("constraint_violation").alias("error_type"))
+    return invalid.unionByName(refused).withColumn("error_message", F.when(
+        F.col("error_type") == "constraint_violation",
+        F.lit("event_id, company_id and an integer timestamp are required")).otherwise(F.col("error_type")))
+
+
 def upsert_business(target: DataFrame, events: DataFrame, merge_time=None, order=LOAD_ORDER) -> DataFrame:
     """Merge enriched events (in load order) into ``business_events``.
 

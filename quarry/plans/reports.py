@@ -263,6 +263,21 @@ def resume_from_committed_offsets(raw: DataFrame, offsets: DataFrame, group_id:
     return j.filter(keep).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value")
 
 
+def consume_from_commits(raw: DataFrame, offsets: DataFrame, group_id: str, process, commits_path: str) -> None:
+    """Resume ``group_id``: process the unread messages, then log the group's new commits.
+
+    ``process(df)`` must write the outputs of the messages it is given; the
+    next offsets are appended to the commit log only after it returns, so a
+    failure in between re-reads the messages rather than losing them.
+    """
+    todo = resume_from_committed_offsets(raw, offsets, group_id)
+    process(todo)
+    commits = todo.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset"))
+    commits.select(F.lit(group_id).alias("group_id"), F.lit("raw-events").alias("topic"), "kafka_partition",
+                   "committed_offset", F.current_timestamp().alias("committed_at")
+                   ).write.mode("append").parquet(commits_path)
+
+
 def resume_from_committed_offsets_job(spark: SparkSession, base_dir: str, group_id: str | None = None) -> DataFrame:
     """Default group: the first group id in code-point order."""
     offsets = tables.group_offsets(spark, base_dir)
