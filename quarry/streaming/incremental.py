@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.rules import DEFAULT_CONTEXT, mean_half_up, score_hundredths
 from quarry.operators import upsert
-from quarry.operators.dedup import ARRIVAL, first_per_key
+from quarry.operators.dedup import ARRIVAL
 
 # --------------------------------------------------------------------------- helpers
 
@@ -97,13 +97,28 @@ ACTIVITY_KEY = ("company_id", "event_type")
 HOURLY_KEY = ("company_id", "event_type", "business_context", "date_hour")
 
 
+def _sum(a: Column, b: Column) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+
+# How two partials of the same key combine, per value column.
+ARRIVAL_COMBINE = {"n": _sum, "s": _sum, "first": F.least, "last": F.greatest}
+
+
 class Rollup:
-    """A rollup kept from silver rows: how to key rows and build partials."""
+    """A rollup kept from keyed rows: how to key rows, build partials and combine them.
+
+    ``n`` (a row count) must be among the partial columns: a key whose count
+    drops to zero is gone.  ``seed`` gives rows that count before the first
+    micro-batch (a stored table the stream starts from).
+    """
 
     def __init__(self, name: str, key: Sequence[str], rows: Callable, partials: Callable,
-                 publish: Callable | None = None):
+                 publish: Callable | None = None, combine: dict | None = None, seed: Callable | None = None):
         self.name, self.key, self.rows, self.partials = name, tuple(key), rows, partials
         self.publish = publish
+        self.combine = combine or ARRIVAL_COMBINE
+        self.seed = seed
 
 
 def activity_messages(partials: DataFrame) -> DataFrame:
@@ -131,12 +146,12 @@ def new_in_gold_rollup(gold_start: DataFrame) -> Rollup:
     return Rollup("hourly_new_in_gold", HOURLY_KEY, rows, hourly_partials)
 
 
-def merge_partials(a: DataFrame, b: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Combine two partial sets key by key."""
-    la = a.select(*[F.col(k).alias(f"a__{k}") for k in key],
-                  *[F.col(c).alias(f"a_{c}") for c in ("n", "s", "first", "last")])
-    lb = b.select(*[F.col(k).alias(f"b__{k}") for k in key],
-                  *[F.col(c).alias(f"b_{c}") for c in ("n", "s", "first", "last")])
+def merge_partials(a: DataFrame, b: DataFrame, key: Sequence[str], combine: dict | None = None) -> DataFrame:
+    """Combine two partial sets key by key with ``combine`` (column -> function of both sides)."""
+    combine = combine or ARRIVAL_COMBINE
+    cols = list(combine)
+    la = a.select(*[F.col(k).alias(f"a__{k}") for k in key], *[F.col(c).alias(f"a_{c}") for c in cols])
+    lb = b.select(*[F.col(k).alias(f"b__{k}") for k in key], *[F.col(c).alias(f"b_{c}") for c in cols])
     cond = None
     for k in key:
         c = F.col(f"a__{k}").eqNullSafe(F.col(f"b__{k}"))
@@ -145,16 +160,16 @@ def merge_partials(a: DataFrame, b: DataFrame, key: Sequence[str]) -> DataFrame:
     side_a = F.col("a_n").isNotNull()
     return j.select(
         *[F.when(side_a, F.col(f"a__{k}")).otherwise(F.col(f"b__{k}")).alias(k) for k in key],
-        (F.coalesce(F.col("a_n"), F.lit(0)) + F.coalesce(F.col("b_n"), F.lit(0))).alias("n"),
-        (F.coalesce(F.col("a_s"), F.lit(0)) + F.coalesce(F.col("b_s"), F.lit(0))).alias("s"),
-        F.least(F.col("a_first"), F.col("b_first")).alias("first"),
-        F.greatest(F.col("a_last"), F.col("b_last")).alias("last"),
+        *[F.when(F.col("a_n").isNull(), F.col(f"b_{c}")).when(F.col("b_n").isNull(), F.col(f"a_{c}"))
+          .otherwise(fn(F.col(f"a_{c}"), F.col(f"b_{c}"))).alias(c) for c, fn in combine.items()],
     )
 
 
 def latest_partials(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The newest written partial per key (zero counts included)."""
-    return first_per_key(history, list(key), ["batch_id"], ["n", "s", "first", "last"], last=True).drop("batch_id")
+    """The newest written partial per key (zero counts included), via a grouped max on batch id."""
+    values = [c for c in history.columns if c not in key and c != "batch_id"]
+    last = history.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    return null_safe_join(history, last, [*key, "batch_id"], "left_semi").select(*key, *values)
 
 
 def read_rollup(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
@@ -184,26 +199,31 @@ def hourly_partials_for_merge(p: DataFrame) -> DataFrame:
 
 def update_rollup(
     spark: SparkSession, rollup: Rollup, path: str, batch_id: int,
-    new_rows: DataFrame, moved_from: DataFrame, moved_to: DataFrame, silver_now: Callable[[], DataFrame],
+    new_rows: DataFrame, moved_from: DataFrame, moved_to: DataFrame, rows_now: Callable[[], DataFrame],
     has_moves: bool,
 ) -> None:
     """Write the partials of every key this micro-batch touches to ``path/batch_id=<id>``."""
     key = rollup.key
-    delta = rollup.partials(rollup.rows(new_rows))
     history = earlier_batches(spark, path, batch_id)
+    fresh = rollup.rows(new_rows)
+    if history is None and rollup.seed is not None:
+        fresh = rollup.rows(rollup.seed()).unionByName(fresh)
+    delta = rollup.partials(fresh)
     if history is not None:
         stored = latest_partials(history, key)
-        merged = merge_partials(null_safe_join(stored, delta, key, "left_semi"), delta, key)
+        merged = merge_partials(null_safe_join(stored, delta, key, "left_semi"), delta, key, rollup.combine)
     else:
         merged = delta
     if has_moves:
         affected = (rollup.rows(moved_from).select(*key).unionByName(rollup.rows(moved_to).select(*key))
                     .distinct())
-        recomputed = rollup.partials(null_safe_join(rollup.rows(silver_now()), affected, key, "left_semi"))
+        current = rollup.rows(rows_now())
+        if rollup.seed is not None:
+            current = rollup.rows(rollup.seed()).unionByName(current)
+        recomputed = rollup.partials(null_safe_join(current, affected, key, "left_semi"))
         emptied = null_safe_join(affected, recomputed, key, "left_anti").select(
-            *key, F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("s"),
-            F.lit(None).cast(recomputed.schema["first"].dataType).alias("first"),
-            F.lit(None).cast(recomputed.schema["last"].dataType).alias("last"))
+            *key, *[(F.lit(0).cast("bigint") if c == "n" else F.lit(None).cast(recomputed.schema[c].dataType))
+                    .alias(c) for c in rollup.combine])
         # Keys of new rows that also moved are recomputed, so their merged row is dropped.
         merged = null_safe_join(merged, affected, key, "left_anti")
         merged = merged.unionByName(recomputed.select(*merged.columns)).unionByName(emptied)

@@ -99,3 +99,31 @@ def test_replayed_micro_batch_adds_nothing(spark, small):
     after = sorted(streams.dead_letter_rows(spark, out).collect())
     assert before == after
     assert stream_df.isStreaming
+
+
+def test_business_rollups_stream_equals_batch(spark, small):
+    from quarry.plans import lenient
+    from quarry.streaming import business_rollups as br
+
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    objects = tables.archive_objects(spark, small)
+    # Split so that later files hold objects that load earlier than ones already seen.
+    parts = []
+    for b in range(3):
+        p = os.path.join(src, f"part{b}")
+        objects.filter(F.abs(F.hash("object_key")) % 3 == b).coalesce(1).write.parquet(p)
+        parts.append(p)
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = tables.business_events(spark, small)
+    _stage(parts, 2, feed)
+    br.run(br.archive_file_stream(spark, feed, files_per_trigger=1), out, stored)
+    _stage(parts, 3, feed)
+    br.run(br.archive_file_stream(spark, feed, files_per_trigger=1), out, stored)
+
+    got = br.company_analytics_table(spark, out)
+    want = lenient.incremental_rollups_job(spark, small)
+    assert sorted(got.collect(), key=repr) == sorted(want.select(*got.columns).collect(), key=repr)
+    got = br.event_type_summary_table(spark, out)
+    want = lenient.incremental_type_rollups_job(spark, small)
+    assert sorted(got.collect(), key=repr) == sorted(want.select(*got.columns).collect(), key=repr)
