@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import json as J
 from quarry.operators import ordered, rollups, schema_check, validate
-from quarry.operators.dedup import ARRIVAL
 from quarry.plans import strict
 from quarry.sources import tables
 

@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import rollups, validate
+from quarry.operators import validate
 from quarry.operators.dedup import ARRIVAL
 from quarry.plans import lenient as lenient_plan
 from quarry.plans import reports, strict
@@ -79,6 +79,13 @@ def _run(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
     return q
 
 
+def run_topic_copy(raw_stream: DataFrame, out_dir: str) -> str:
+    """Land the topic's messages unchanged, one folder per micro-batch (a checkpointed bronze copy)."""
+    path = os.path.join(out_dir, "bronze")
+    _run(raw_stream, path, os.path.join(out_dir, "_checkpoints", "bronze"))
+    return path
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All micro-batch outputs under ``path`` (with their ``batch_id``)."""
     return spark.read.parquet(path)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 import brute
-from quarry.plans import gold, lenient, strict
+from quarry.plans import gold, lenient
 from quarry.sources import tables
 
 

@@ -127,3 +127,17 @@ def test_business_rollups_stream_equals_batch(spark, small):
     got = br.event_type_summary_table(spark, out)
     want = lenient.incremental_type_rollups_job(spark, small)
     assert sorted(got.collect(), key=repr) == sorted(want.select(*got.columns).collect(), key=repr)
+
+
+def test_topic_copy_lands_every_message_once(spark, small):
+    _, paths = _split_topic(spark, small, 3)
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(paths, 2, feed)
+    streams.run_topic_copy(streams.topic_file_stream(spark, feed, files_per_trigger=1), out)
+    _stage(paths, 3, feed)
+    path = streams.run_topic_copy(streams.topic_file_stream(spark, feed, files_per_trigger=1), out)
+    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", "topic"]
+    got = streams.read_batches(spark, path).select(*cols)
+    want = tables.raw_topic(spark, small).select(*cols)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
