@@ -97,11 +97,19 @@ SILVER_STATE_FIELDS = tuple(c for c in strict.SILVER_PAYLOAD if c != "raw_text")
 
 
 def silver_updates(raw_stream: DataFrame) -> DataFrame:
-    """Streaming earliest-arrival row per event id, emitted whenever it changes."""
-    events = strict.strict_events(raw_stream)
-    packed = F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in SILVER_STATE_FIELDS])
-    agg = events.groupBy("event_id").agg(F.min(packed).alias("_row"))
-    return agg.select("event_id", *[F.col("_row")[c].alias(c) for c in (*ARRIVAL, *SILVER_STATE_FIELDS)])
+    """Streaming earliest-arrival row per event id, emitted for every id a micro-batch touches.
+
+    Besides the row, the state keeps the micro-batch clock at which the id was
+    first and last seen and the clock of the kept row, so a micro-batch can
+    tell new ids, unchanged ids and corrected ids apart without reading
+    earlier output.
+    """
+    events = strict.strict_events(raw_stream).withColumn("_clock", F.unix_micros(F.current_timestamp()))
+    packed = F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in SILVER_STATE_FIELDS], F.col("_clock"))
+    agg = events.groupBy("event_id").agg(
+        F.min(packed).alias("_row"), F.min("_clock").alias("_first_seen"), F.max("_clock").alias("_now"))
+    return agg.select("event_id", *[F.col("_row")[c].alias(c) for c in (*ARRIVAL, *SILVER_STATE_FIELDS)],
+                      F.col("_row._clock").alias("_row_clock"), "_first_seen", "_now")
 
 
 def compact_silver(updates: DataFrame) -> DataFrame:
@@ -120,21 +128,20 @@ def _silver_batch(out_dir: str, gold_start: DataFrame | None):
     def process(emitted: DataFrame, batch_id: int) -> None:
         spark = emitted.sparkSession
         emitted = emitted.persist()
-        prev = inc.earlier_batches(spark, silver_path, batch_id)
-        if prev is not None:
-            before = compact_silver(
-                inc.null_safe_join(prev.drop("batch_id"), emitted.select("event_id"), ["event_id"], "left_semi"))
-            pos = before.select("event_id", F.struct(*ARRIVAL).alias("_was"))
-            j = inc.null_safe_join(emitted, pos, ["event_id"], "left")
-            changed = j.filter(F.col("_was").isNull() | (F.col("_was") != F.struct(*ARRIVAL))).drop("_was")
-            new_rows = j.filter(F.col("_was").isNull()).drop("_was")
-            moved_to = j.filter(F.col("_was").isNotNull() & (F.col("_was") != F.struct(*ARRIVAL))).drop("_was")
-            moved_from = inc.null_safe_join(before, moved_to.select("event_id"), ["event_id"], "left_semi")
-            has_moves = moved_to.limit(1).count() > 0
+        # Every emitted id had input in this micro-batch, so _now is this batch's clock.
+        is_new = F.col("_first_seen") == F.col("_now")
+        row_is_fresh = F.col("_row_clock") == F.col("_now")
+        new_rows = emitted.filter(is_new).drop("_first_seen", "_now", "_row_clock")
+        moved_to = emitted.filter(~is_new & row_is_fresh).drop("_first_seen", "_now", "_row_clock").persist()
+        changed = new_rows.unionByName(moved_to)
+        has_moves = moved_to.limit(1).count() > 0
+        if has_moves:
+            # Only corrections need the id's previous row, found among earlier output.
+            prev = inc.earlier_batches(spark, silver_path, batch_id)
+            moved_from = compact_silver(inc.null_safe_join(
+                prev.drop("batch_id"), moved_to.select("event_id"), ["event_id"], "left_semi"))
         else:
-            changed = new_rows = emitted
-            moved_to = moved_from = emitted.limit(0)
-            has_moves = False
+            moved_from = moved_to.limit(0)
         inc.write_batch(changed, silver_path, batch_id)
 
         def silver_now() -> DataFrame:
@@ -149,6 +156,7 @@ def _silver_batch(out_dir: str, gold_start: DataFrame | None):
                               new_rows, moved_from, moved_to, silver_now, has_moves)
         if gold_start is not None:
             inc.update_gold(spark, os.path.join(out_dir, "gold"), batch_id, gold_start, changed)
+        moved_to.unpersist()
         emitted.unpersist()
 
     return process
