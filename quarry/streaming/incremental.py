@@ -63,6 +63,61 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
+# A rollup's partials are compacted into one snapshot every this many micro-batches,
+# so that finding a key's latest partial reads one snapshot plus a bounded tail.
+SNAPSHOT_EVERY = 20
+
+
+def _snapshot_dir(path: str) -> str:
+    return os.path.join(path, "_snapshots")
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Micro-batch ids with a ``batch_id=<id>`` folder under ``path`` (a listing, no data read)."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def partial_history(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Partials written before micro-batch ``before`` (all when None): the newest snapshot and later batches."""
+    ids = [b for b in _batch_ids(spark, path) if before is None or b < before]
+    snaps = [b for b in _batch_ids(spark, _snapshot_dir(path)) if before is None or b < before]
+    if not ids and not snaps:
+        return None
+    start = max(snaps) if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(os.path.join(_snapshot_dir(path), f"batch_id={start}"))
+                     .withColumn("batch_id", F.lit(start)))
+    tail = [b for b in ids if b > start]
+    if tail:
+        rows = spark.read.parquet(path)
+        parts.append(rows.filter(F.col("batch_id").isin(tail)))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def maybe_snapshot(spark: SparkSession, path: str, key: Sequence[str], batch_id: int) -> None:
+    """Every ``SNAPSHOT_EVERY`` micro-batches, write the latest partial of every key as a snapshot."""
+    if SNAPSHOT_EVERY <= 0 or (batch_id + 1) % SNAPSHOT_EVERY:
+        return
+    history = partial_history(spark, path, batch_id + 1)
+    if history is not None:
+        # Emptied keys can be left out: a key missing from the history counts as new.
+        write_batch(latest_partials(history, key).filter(F.col("n") > 0), _snapshot_dir(path), batch_id)
+
+
 # --------------------------------------------------------------------------- rollup partials
 
 
@@ -174,7 +229,7 @@ def latest_partials(history: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def read_rollup(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """Current partials of a rollup: newest per key, emptied groups dropped."""
-    return latest_partials(spark.read.parquet(path), key).filter(F.col("n") > 0)
+    return latest_partials(partial_history(spark, path), key).filter(F.col("n") > 0)
 
 
 def finish_activity(p: DataFrame) -> DataFrame:
@@ -204,7 +259,7 @@ def update_rollup(
 ) -> None:
     """Write the partials of every key this micro-batch touches to ``path/batch_id=<id>``."""
     key = rollup.key
-    history = earlier_batches(spark, path, batch_id)
+    history = partial_history(spark, path, batch_id)
     fresh = rollup.rows(new_rows)
     if history is None and rollup.seed is not None:
         fresh = rollup.rows(rollup.seed()).unionByName(fresh)
@@ -228,6 +283,7 @@ def update_rollup(
         merged = null_safe_join(merged, affected, key, "left_anti")
         merged = merged.unionByName(recomputed.select(*merged.columns)).unionByName(emptied)
     write_batch(merged, path, batch_id)
+    maybe_snapshot(spark, path, key, batch_id)
     if rollup.publish is not None:
         published = rollup.publish(spark.read.parquet(os.path.join(path, f"batch_id={batch_id}")))
         write_batch(published, os.path.join(os.path.dirname(path), "analytics_topic"), batch_id)

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quarry.operators import validate
@@ -54,9 +56,13 @@ def test_stream_equals_batch_across_restart(spark, small):
     assert sorted(dl_stream.collect()) == sorted(dl_batch.collect())
 
 
-def test_incremental_rollups_and_gold_equal_batch(spark, small):
+@pytest.mark.parametrize("snapshot_every", [20, 1])
+def test_incremental_rollups_and_gold_equal_batch(spark, small, monkeypatch, snapshot_every):
     from quarry.operators import rollups
     from quarry.plans import gold
+    from quarry.streaming import incremental
+
+    monkeypatch.setattr(incremental, "SNAPSHOT_EVERY", snapshot_every)
 
     # A split where later files carry earlier arrivals of ids seen before
     # (offset modulo the number of parts), so corrections happen.
