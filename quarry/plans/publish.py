@@ -21,9 +21,15 @@ SILVER_TOPIC = "silver-events"
 DEAD_LETTER_TOPIC = "dead-letter"
 
 
-def merged_object_json(doc: Column, extra: dict[str, Column]) -> Column:
-    """JSON text of a document's object with ``extra`` fields set (NULLs written as null)."""
+def merged_object_json(doc: Column, extra: dict[str, Column], ensure=()) -> Column:
+    """JSON text of a document's object with ``extra`` fields set (NULLs written as null).
+
+    Keys named in ``ensure`` that the object lacks are written as null.
+    """
     base = F.try_variant_get(doc, J.ROOT, "map<string,variant>")
+    if ensure:
+        nulls = F.create_map(*[x for k in ensure for x in (F.lit(k), F.parse_json(F.lit("null")))])
+        base = F.map_concat(F.map_filter(nulls, lambda k, v: ~F.array_contains(F.map_keys(base), k)), base)
     added = F.try_variant_get(
         F.parse_json(F.to_json(F.struct(*[c.alias(k) for k, c in extra.items()]), {"ignoreNullFields": "false"})),
         "$", "map<string,variant>",
@@ -38,7 +44,7 @@ def silver_messages(raw: DataFrame) -> DataFrame:
     s = strict.silver(raw).withColumn("doc", J.strict_object(F.col("raw_text")))
     value = merged_object_json(F.col("doc"), {
         c: F.col(c) for c in ("processed_at", "data_quality_score", "partition_key", "business_context")
-    })
+    }, ensure=strict.EVENT_FIELDS)
     return s.select(F.lit(SILVER_TOPIC).alias("topic"), F.col("event_id").alias("key"), value.alias("value"))
 
 
