@@ -298,15 +298,18 @@ GOLD_COLUMNS = (
 )
 
 
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest ``batch_id=<id>`` folder under ``path`` (before ``before``), found by listing."""
+    ids = [b for b in _batch_ids(spark, path) if before is None or b < before]
+    if not ids:
+        return None
+    return spark.read.parquet(os.path.join(path, f"batch_id={max(ids)}"))
+
+
 def gold_version(spark: SparkSession, path: str, batch_id: int, start: DataFrame) -> DataFrame:
     """The gold table as of the end of the previous micro-batch (or the start state)."""
-    history = earlier_batches(spark, path, batch_id)
-    if history is None:
-        return start.select("event_id", *GOLD_COLUMNS)
-    last = history.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return start.select("event_id", *GOLD_COLUMNS)
-    return history.filter(F.col("batch_id") == last).drop("batch_id")
+    current = latest_version(spark, path, batch_id)
+    return (start if current is None else current).select("event_id", *GOLD_COLUMNS)
 
 
 def update_gold(spark: SparkSession, path: str, batch_id: int, start: DataFrame, changed: DataFrame) -> None:

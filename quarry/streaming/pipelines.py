@@ -258,9 +258,8 @@ def _lenient_batch(out_dir: str, business_start: DataFrame | None):
         inc.write_batch(archive, os.path.join(out_dir, "enriched_archive"), batch_id)
         if business_start is not None:
             path = os.path.join(out_dir, "business_events")
-            history = inc.earlier_batches(spark, path, batch_id)
-            last = history.agg(F.max("batch_id")).first()[0] if history is not None else None
-            base = business_start if last is None else history.filter(F.col("batch_id") == last).drop("batch_id")
+            current = inc.latest_version(spark, path, batch_id)
+            base = business_start if current is None else current
             merged = lenient_plan.upsert_business(base, rows, order=ARRIVAL).drop("_action")
             inc.write_batch(merged, path, batch_id)
         rows.unpersist()
@@ -354,9 +353,9 @@ def stream_silver_to_gold_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest gold version the stream wrote."""
-    versions = spark.read.parquet(os.path.join(out_dir, "gold"))
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.filter(F.col("batch_id") == last).drop("batch_id")
+    from quarry.streaming import incremental as inc
+
+    return inc.latest_version(spark, os.path.join(out_dir, "gold"))
 
 
 def hourly_merge_table(spark: SparkSession, out_dir: str, stored: DataFrame) -> DataFrame:
