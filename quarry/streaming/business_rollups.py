@@ -170,3 +170,14 @@ def event_type_summary_table(spark: SparkSession, out_dir: str) -> DataFrame:
         F.coalesce(F.col("unique_companies"), F.lit(0)).cast("bigint").alias("unique_companies"),
         mean_half_up(F.col("s"), F.col("c")).alias("avg_quality_score"),
         F.timestamp_seconds(F.floor(F.col("last.v") / 1000)).alias("last_occurrence"))
+
+
+def stream_incremental_rollups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company analytics kept by streaming the archive's objects into business_events."""
+    from quarry.session import work_dir
+    from quarry.sources import tables
+
+    out = work_dir(spark, "business_rollups")
+    run(archive_file_stream(spark, os.path.join(base_dir, "archive_objects.parquet")), out,
+        tables.business_events(spark, base_dir))
+    return company_analytics_table(spark, out)
