@@ -111,6 +111,17 @@ FROM business_events
 GROUP BY company_id
 """
 
+COMPANY_CONTEXT_COUNTS_SQL = """
+WITH pairs AS (
+  SELECT company_id, business_context, count(*) AS n FROM business_events GROUP BY ALL
+)
+SELECT company_id,
+       coalesce(map_from_entries(list({'k': business_context, 'v': n})
+                                 FILTER (WHERE business_context IS NOT NULL)),
+                MAP {}) AS business_contexts
+FROM pairs GROUP BY company_id
+"""
+
 EVENT_TYPE_SUMMARY_SQL = """
 SELECT event_type, count(*) AS total_count,
        count(DISTINCT company_id) AS unique_companies,

@@ -110,6 +110,54 @@ WITH o AS (
 SELECT object_key, size_bytes, last_modified, count(*) OVER () AS total_objects FROM o
 """
 
+COMPANY_TIME_RANGE_SCAN_SQL = """
+WITH company AS (
+  SELECT company_id FROM gold_events WHERE company_id IS NOT NULL
+  GROUP BY company_id ORDER BY count(*) DESC, company_id LIMIT 1
+), range AS (
+  SELECT min("timestamp") AS lo, min("timestamp") + 7 * 24 * 3600 * 1000 AS hi FROM gold_events
+)
+SELECT g.event_id, g.event_type, g.user_id, g."timestamp", g.business_context, g.data_quality_score
+FROM gold_events g, company c, range r
+WHERE g.company_id = c.company_id AND g."timestamp" >= r.lo AND g."timestamp" < r.hi
+"""
+
+USER_EVENT_HISTORY_SQL = """
+WITH u AS (
+  SELECT user_id FROM gold_events WHERE user_id IS NOT NULL
+  GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+)
+SELECT CAST(row_number() OVER (ORDER BY g."timestamp", g.event_id) AS INTEGER) AS seq,
+       g.event_id, g.event_type, g.company_id, g."timestamp"
+FROM gold_events g JOIN u USING (user_id)
+"""
+
+EVENT_LOOKUP_SQL = """
+WITH arch AS (
+  SELECT object_key, content, regexp_extract(object_key, '/([^/]*)\.json$', 1) AS event_id
+  FROM archive_objects
+  WHERE starts_with(object_key, 'raw-events/') AND ends_with(object_key, '.json')
+)
+SELECT a.event_id, min(a.object_key) AS object_key, arg_min(a.content, a.object_key) AS content,
+       coalesce(json_valid(arg_min(a.content, a.object_key))
+                AND json_type(arg_min(a.content, a.object_key)) = 'OBJECT', false) AS parsed
+FROM arch a
+WHERE a.event_id IN (SELECT event_id FROM business_events WHERE event_id IS NOT NULL)
+GROUP BY a.event_id
+"""
+
+ARCHIVE_DUPLICATES_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (bucket, object_key) object_key, content,
+         regexp_extract(object_key, '/([^/]*)\.json$', 1) AS event_id
+  FROM archive_objects
+  WHERE starts_with(object_key, 'raw-events/') AND ends_with(object_key, '.json')
+)
+SELECT event_id, count(*) AS copies, list(object_key ORDER BY object_key) AS object_keys,
+       count(DISTINCT content) = 1 AS same_content
+FROM o GROUP BY event_id HAVING count(*) >= 2
+"""
+
 DAILY_ROLLUP_FROM_HOURLY_SQL = """
 WITH s AS (
   SELECT DISTINCT ON (company_id, event_type, business_context, date_hour) * FROM summary_state

@@ -23,6 +23,11 @@ CASES = [
     ("resume_from_committed_offsets", reports.RESUME_FROM_COMMITTED_OFFSETS_SQL,
      reports.resume_from_committed_offsets_job),
     ("archive_listing", reports.ARCHIVE_LISTING_SQL, reports.archive_listing_job),
+    ("company_time_range_scan", reports.COMPANY_TIME_RANGE_SCAN_SQL, reports.company_time_range_scan_job),
+    ("user_event_history", reports.USER_EVENT_HISTORY_SQL, reports.user_event_history_job),
+    ("event_lookup", reports.EVENT_LOOKUP_SQL, reports.event_lookup_job),
+    ("archive_duplicates", reports.ARCHIVE_DUPLICATES_SQL, reports.archive_duplicates_job),
+    ("company_context_counts", lenient.COMPANY_CONTEXT_COUNTS_SQL, lenient.company_context_counts_job),
     ("company_analytics", lenient.COMPANY_ANALYTICS_SQL, lenient.company_analytics_job),
     ("event_type_summary", lenient.EVENT_TYPE_SUMMARY_SQL, lenient.event_type_summary_job),
 ]
@@ -33,6 +38,10 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return Decimal(v).quantize(Decimal("0.01"))
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if isinstance(v, dt.datetime):
@@ -49,7 +58,7 @@ def _duck(folder, sql):
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, folder, name, sql, job):
     path = os.path.join(data_dir, folder)
