@@ -30,7 +30,10 @@ def running_sum(
     ``order`` must be a total order (add a unique tie-breaker) for the result
     to be deterministic.
     """
+    from quarry.session import shared_dir
+
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.withColumn("_v", value).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)

@@ -39,17 +39,27 @@ def local_session(
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's outputs and checkpoints.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs.
 
-    It lives under the shared folder the cluster names in
-    ``spark.checkpoint.dir``; the caller must set that setting (tests point it at
-    a temporary folder).  Each call returns a new sub-folder so that runs never
-    read and overwrite the same path.
+    ``spark.checkpoint.dir`` as the cluster names it; when unset, a folder
+    under the SQL warehouse, which a cluster keeps on shared storage.  The
+    session's RDD checkpoint folder is pointed there too when it has none, so
+    ``DataFrame.checkpoint`` works.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's outputs and checkpoints under ``shared_dir``.
+
+    Each call returns a new sub-folder so that runs never read and overwrite
+    the same path.
+    """
+    return os.path.join(shared_dir(spark).rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
