@@ -46,16 +46,33 @@ def topic_file_stream(spark: SparkSession, path: str, files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def topic_kafka_stream(spark: SparkSession, servers: str, topic: str = "raw-events") -> DataFrame:
-    """The raw topic from Kafka, from the earliest offsets, renamed to the topic's columns."""
+def topic_kafka_stream(spark: SparkSession, servers: str, topic: str = "raw-events",
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """The raw topic from Kafka, renamed to the topic's columns (from the earliest offsets by default)."""
     df = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-          .option("subscribe", topic).option("startingOffsets", "earliest").load())
+          .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     return df.select(
         F.col("topic"), F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"), F.col("key").cast("string").alias("msg_key"), F.col("value"),
     )
 
 
+def committed_starting_offsets(offsets: DataFrame, group_id: str, topic: str = "raw-events",
+                               partitions=()) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes ``group_id`` at its latest commits.
+
+    One small row per partition is read on the driver.  ``partitions`` lists
+    the topic's partitions; those without a commit start at the earliest
+    offset (-2), as Kafka needs every subscribed partition named.
+    """
+    import json
+
+    commits = reports.latest_commits(offsets, topic).filter(F.col("group_id") == group_id)
+    positions = {str(p): -2 for p in partitions}
+    positions.update({str(r.kafka_partition): int(r.committed_offset) for r in commits.collect()})
+    return json.dumps({topic: positions}) if positions else "earliest"
+
+
 # --------------------------------------------------------------------------- sinks
 
 
