@@ -17,7 +17,7 @@ import sys
 MODULES = (
     "quarry.plans.strict", "quarry.plans.lenient", "quarry.plans.ingest", "quarry.plans.gold",
     "quarry.plans.reports", "quarry.plans.publish", "quarry.streaming.pipelines",
-    "quarry.streaming.business_rollups",
+    "quarry.streaming.business_rollups", "quarry.streaming.lenient_archive",
 )
 
 

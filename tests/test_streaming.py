@@ -147,3 +147,28 @@ def test_topic_copy_lands_every_message_once(spark, small):
     got = streams.read_batches(spark, path).select(*cols)
     want = tables.raw_topic(spark, small).select(*cols)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_lenient_archive_stream_equals_batch_load(spark, small):
+    from quarry.plans import lenient
+    from quarry.streaming import business_rollups as br
+    from quarry.streaming import lenient_archive as la
+
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    objects = tables.archive_objects(spark, small)
+    parts = []
+    for b in range(3):
+        p = os.path.join(src, f"part{b}")
+        objects.filter(F.abs(F.hash("object_key", F.lit("x"))) % 3 == b).coalesce(1).write.parquet(p)
+        parts.append(p)
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = tables.business_events(spark, small)
+    _stage(parts, 1, feed)
+    la.run(br.archive_file_stream(spark, feed, files_per_trigger=1), out, stored)
+    _stage(parts, 3, feed)
+    la.run(br.archive_file_stream(spark, feed, files_per_trigger=1), out, stored)
+    cols = ["event_id", *lenient.BUSINESS_COLUMNS]
+    got = la.business_events_table(spark, out).select(*cols)
+    want = lenient.lenient_archive_load_job(spark, small).select(*cols)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
