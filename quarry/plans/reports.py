@@ -132,7 +132,7 @@ SELECT CAST(row_number() OVER (ORDER BY g."timestamp", g.event_id) AS INTEGER) A
 FROM gold_events g JOIN u USING (user_id)
 """
 
-EVENT_LOOKUP_SQL = """
+EVENT_LOOKUP_SQL = r"""
 WITH arch AS (
   SELECT object_key, content, regexp_extract(object_key, '/([^/]*)\.json$', 1) AS event_id
   FROM archive_objects
@@ -146,7 +146,7 @@ WHERE a.event_id IN (SELECT event_id FROM business_events WHERE event_id IS NOT
 GROUP BY a.event_id
 """
 
-ARCHIVE_DUPLICATES_SQL = """
+ARCHIVE_DUPLICATES_SQL = r"""
 WITH o AS (
   SELECT DISTINCT ON (bucket, object_key) object_key, content,
          regexp_extract(object_key, '/([^/]*)\.json$', 1) AS event_id

@@ -22,12 +22,16 @@ from quarry.streaming import incremental as inc
 
 INSERT_ONLY = ("company_id", "user_id", "timestamp")
 UPDATABLE = ("event_type", "business_context", "data_quality_score", "metadata")
-POSITION = F.struct(F.col("last_modified"), F.col("object_key"))
+
+
+def load_position():
+    """Load position of an archived object: last_modified, then object_key."""
+    return F.struct(F.col("last_modified"), F.col("object_key"))
 
 
 def merge_positioned(current: DataFrame, events: DataFrame, now) -> DataFrame:
     """Merge loadable enriched events into a positioned ``business_events`` version."""
-    rows = lenient.loadable(events).withColumn("_pos", POSITION)
+    rows = lenient.loadable(events).withColumn("_pos", load_position())
     first = F.min(F.struct(F.col("_pos"), *[F.col(c) for c in INSERT_ONLY])).alias("_f")
     last = F.max(F.struct(F.col("_pos"), *[F.col(c) for c in UPDATABLE])).alias("_l")
     b = rows.groupBy("event_id").agg(first, last).withColumn("_in_b", F.lit(True))
