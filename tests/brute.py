@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs."""
+"""Plain-Python versions of the jobs, used to check the Spark results."""
 
 import json
 from decimal import ROUND_HALF_UP, Decimal
