@@ -76,8 +76,9 @@ def merge_summary(stored: DataFrame, batch_partials: DataFrame) -> DataFrame:
     j = s.join(b, key, "full_outer")
     both = F.col("_s").isNotNull() & F.col("_b").isNotNull()
     n = F.col("s_event_count") + F.col("b_event_count")
-    merged_sum = score_hundredths(F.col("s_avg_data_quality_score")) * F.col("s_event_count") + \
-        F.col("b_score_sum_hundredths")
+    # A stored row without an average counts its events at score 0, as the rollup counts null scores.
+    merged_sum = F.coalesce(score_hundredths(F.col("s_avg_data_quality_score")), F.lit(0)) * \
+        F.col("s_event_count") + F.col("b_score_sum_hundredths")
     return j.select(
         *key,
         F.when(both, n).when(F.col("_s").isNotNull(), F.col("s_event_count"))
