@@ -192,12 +192,16 @@ def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str, gold_start: DataFr
     """
     paths = {k: os.path.join(out_dir, k) for k in ("silver", "dead_letters")}
     ck = os.path.join(out_dir, "_checkpoints")
-    q = (silver_updates(raw_stream).writeStream.outputMode("update")
-         .option("checkpointLocation", os.path.join(ck, "silver"))
-         .foreachBatch(_silver_batch(out_dir, gold_start)).trigger(availableNow=True).start())
-    q.awaitTermination()
+    silver_q = (silver_updates(raw_stream).writeStream.outputMode("update")
+                .option("checkpointLocation", os.path.join(ck, "silver"))
+                .foreachBatch(_silver_batch(out_dir, gold_start)).trigger(availableNow=True).start())
     rejects = validate.dead_letters(strict.routed(raw_stream)).withColumn("created_at", F.current_timestamp())
-    _run(rejects, paths["dead_letters"], os.path.join(ck, "dead_letters"))
+    # The two queries share no state, so they run side by side.
+    rejects_q = (rejects.writeStream.outputMode("append")
+                 .option("checkpointLocation", os.path.join(ck, "dead_letters"))
+                 .foreachBatch(_batch_writer(paths["dead_letters"])).trigger(availableNow=True).start())
+    silver_q.awaitTermination()
+    rejects_q.awaitTermination()
     return paths
 
 
