@@ -64,6 +64,12 @@ def write_topic(messages: DataFrame, path: str) -> None:
     messages.write.mode("append").partitionBy("topic").json(path)
 
 
+def write_kafka(messages: DataFrame, servers: str) -> None:
+    """Publish messages to Kafka; each row names its own topic (needs the Kafka connector)."""
+    (messages.select("topic", "key", F.col("value").cast("binary").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
+
+
 def partition_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = tables.spread(tables.raw_topic(spark, base_dir))
     v = strict.routed(raw).filter(F.col("is_valid"))
