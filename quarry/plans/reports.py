@@ -479,9 +479,10 @@ def heavy_hitter_companies_job(spark: SparkSession, base_dir: str, phi: float =
     """
     v = strict.routed(_raw(spark, base_dir)).filter(F.col("is_valid"))
     per = v.groupBy(F.col("company_id_text").alias("company_id")).agg(F.count(F.lit(1)).alias("approx_count"))
-    total = v.agg(F.count(F.lit(1)).alias("n"))
-    j = per.filter(F.col("company_id").isNotNull()).join(F.broadcast(total))
-    return j.filter(F.col("approx_count") >= F.lit(phi) * F.col("n")).select("company_id", "approx_count")
+    # N, the number of valid messages, is the sum of the company counts (null companies included).
+    n = per.agg(F.sum("approx_count")).first()[0] or 0
+    return per.filter(F.col("company_id").isNotNull() & (F.col("approx_count") >= F.lit(phi * n))).select(
+        "company_id", "approx_count")
 
 
 # --------------------------------------------------------------------------- archive
@@ -491,8 +492,8 @@ def archive_listing(objects: DataFrame, prefix: str = "raw-events/") -> DataFram
     """Objects whose key starts with ``prefix``, with the total on every row."""
     listed = objects.dropDuplicates(["bucket", "object_key"]).filter(F.col("object_key").startswith(prefix)).select(
         "object_key", "size_bytes", "last_modified")
-    total = listed.agg(F.count(F.lit(1)).alias("total_objects"))
-    return listed.join(F.broadcast(total))
+    # The total is one number: count first, then stamp it on every row.
+    return listed.withColumn("total_objects", F.lit(listed.count()).cast("bigint"))
 
 
 def archive_listing_job(spark: SparkSession, base_dir: str, prefix: str = "raw-events/") -> DataFrame:
