@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import arrays
 from quarry.functions import json as J
 from quarry.functions.rules import (
     ALLOWED_EVENT_TYPES,
@@ -52,10 +53,7 @@ def decode_messages(raw: DataFrame, value: str = "value") -> DataFrame:
 
 def missing_keys(keys=STRICT_REQUIRED_KEYS) -> Column:
     """Array of the ``keys`` absent from the document, in listed order (``extract`` columns)."""
-    return F.filter(
-        F.array(*[F.when(~J.present(k), F.lit(k)) for k in keys]),
-        lambda x: x.isNotNull(),
-    )
+    return arrays.present(*[F.when(~J.present(k), F.lit(k)) for k in keys])
 
 
 def require_fields(decoded: DataFrame, keys=STRICT_REQUIRED_KEYS) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import arrays
 from quarry.functions.rules import mean_half_up, score_hundredths
 from quarry.operators import rollups, upsert
 from quarry.operators.dedup import ARRIVAL
@@ -164,7 +165,7 @@ def constraint_violations() -> Column:
     checks += [F.when(F.char_length(F.col(c)) > n, F.lit(c)) for c, n in LENGTH_LIMITS.items()]
     score = F.col("data_quality_score")
     checks.append(F.when(score.isNotNull() & score.cast("decimal(3,2)").isNull(), F.lit("data_quality_score")))
-    return F.array_sort(F.array_distinct(F.filter(F.array(*checks), lambda x: x.isNotNull())))
+    return F.array_sort(arrays.present(*checks))
 
 
 def conform(silver: DataFrame) -> DataFrame:
