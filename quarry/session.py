@@ -22,7 +22,7 @@ BASE_CONF = {
 def local_session(
     cores: int = 8, shuffle_partitions: int = 8, app: str = "quarry", checkpoint_dir: str | None = None
 ) -> SparkSession:
-    """A local session with the settings the jobs expect (tests and CLI)."""
+    """A local session with the settings the jobs expect (tests and local runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
