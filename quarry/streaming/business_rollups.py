@@ -107,30 +107,42 @@ def compact(inserted: DataFrame) -> DataFrame:
     return first_per_key(inserted, ["event_id"], lenient.LOAD_ORDER, lenient.BUSINESS_COLUMNS)
 
 
+def inserted_updates(objects_stream: DataFrame) -> DataFrame:
+    """Streaming first object per event id in load order, emitted for every id a micro-batch touches.
+
+    As for silver, the state also keeps the micro-batch clocks at which the id
+    was first and last seen and the clock of the kept row, which tell new,
+    unchanged and corrected ids apart without reading earlier output.
+    """
+    events = lenient.loadable(lenient.enriched(objects_stream)).withColumn(
+        "_clock", F.unix_micros(F.current_timestamp()))
+    fields = (*lenient.LOAD_ORDER, *lenient.BUSINESS_COLUMNS)
+    packed = F.struct(*[F.col(c) for c in fields], F.col("_clock"))
+    agg = events.groupBy("event_id").agg(
+        F.min(packed).alias("_row"), F.min("_clock").alias("_first_seen"), F.max("_clock").alias("_now"))
+    return agg.select("event_id", *[F.col("_row")[c].alias(c) for c in fields],
+                      F.col("_row._clock").alias("_row_clock"), "_first_seen", "_now")
+
+
 def _batch(out_dir: str, stored: DataFrame):
     path = os.path.join(out_dir, "inserted")
 
-    def process(objects: DataFrame, batch_id: int) -> None:
-        spark = objects.sparkSession
-        events = lenient.loadable(lenient.enriched(objects))
-        cand = first_per_key(events, ["event_id"], lenient.LOAD_ORDER, lenient.BUSINESS_COLUMNS)
-        cand = cand.join(stored.select("event_id"), "event_id", "left_anti").persist()
-        prev = inc.earlier_batches(spark, path, batch_id)
-        if prev is not None:
-            before = compact(prev.drop("batch_id").join(cand.select("event_id"), "event_id", "left_semi"))
-            pos = before.select("event_id", F.struct(*lenient.LOAD_ORDER).alias("_was"))
-            j = cand.join(pos, "event_id", "left")
-            now = F.struct(*lenient.LOAD_ORDER)
-            changed = j.filter(F.col("_was").isNull() | (now < F.col("_was"))).drop("_was")
-            new_rows = j.filter(F.col("_was").isNull()).drop("_was")
-            moved_to = j.filter(F.col("_was").isNotNull() & (now < F.col("_was"))).drop("_was")
-            moved_from = before.join(moved_to.select("event_id"), "event_id", "left_semi")
-            has_moves = moved_to.limit(1).count() > 0
+    def process(emitted: DataFrame, batch_id: int) -> None:
+        spark = emitted.sparkSession
+        # Ids stored before the stream are not inserted again; their later objects are updates.
+        emitted = emitted.join(stored.select("event_id"), "event_id", "left_anti").persist()
+        is_new = F.col("_first_seen") == F.col("_now")
+        row_is_fresh = F.col("_row_clock") == F.col("_now")
+        helper = ("_first_seen", "_now", "_row_clock")
+        new_rows = emitted.filter(is_new).drop(*helper)
+        moved_to = emitted.filter(~is_new & row_is_fresh).drop(*helper)
+        has_moves = moved_to.limit(1).count() > 0
+        if has_moves:
+            prev = inc.earlier_batches(spark, path, batch_id)
+            moved_from = compact(prev.drop("batch_id").join(moved_to.select("event_id"), "event_id", "left_semi"))
         else:
-            changed = new_rows = cand
-            moved_to = moved_from = cand.limit(0)
-            has_moves = False
-        inc.write_batch(changed, path, batch_id)
+            moved_from = moved_to.limit(0)
+        inc.write_batch(new_rows.unionByName(moved_to), path, batch_id)
 
         def rows_now() -> DataFrame:
             rows = spark.read.parquet(path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
@@ -140,14 +152,14 @@ def _batch(out_dir: str, stored: DataFrame):
             inc.update_rollup(spark, r, os.path.join(out_dir, r.name), batch_id,
                               _with_position(new_rows, False), _with_position(moved_from, False),
                               _with_position(moved_to, False), rows_now, has_moves)
-        cand.unpersist()
+        emitted.unpersist()
 
     return process
 
 
 def run(objects_stream: DataFrame, out_dir: str, stored: DataFrame) -> None:
     """Keep the analytics of inserted rows until the available objects are consumed."""
-    q = (objects_stream.writeStream.outputMode("append")
+    q = (inserted_updates(objects_stream).writeStream.outputMode("update")
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "business_rollups"))
          .foreachBatch(_batch(out_dir, stored)).trigger(availableNow=True).start())
     q.awaitTermination()
