@@ -40,3 +40,16 @@ def test_consume_then_commit_resumes_where_it_stopped(spark, small):
     log = offsets.unionByName(spark.read.parquet(commits).select(*offsets.columns))
     again = reports.resume_from_committed_offsets(raw, log, group)
     assert seen[0] > 0 and again.count() == 0
+
+
+def test_kafka_starting_offsets_follow_latest_commits(spark, small):
+    from quarry.streaming import pipelines
+
+    offsets = tables.group_offsets(spark, small)
+    group = offsets.agg(F.min("group_id")).first()[0]
+    text = pipelines.committed_starting_offsets(offsets, group, partitions=[0, 1, 2, 99])
+    positions = json.loads(text)["raw-events"]
+    latest = {r.kafka_partition: r.committed_offset for r in
+              reports.latest_commits(offsets).filter(F.col("group_id") == group).collect()}
+    assert positions["99"] == -2
+    assert all(positions[str(p)] == o for p, o in latest.items())
