@@ -173,6 +173,14 @@ def conform(silver: DataFrame) -> DataFrame:
     return v.withColumn("conforms", F.size("violations") == 0)
 
 
+def constraint_dead_letters(silver: DataFrame) -> DataFrame:
+    """Silver rows that break the gold table's constraints, as dead letters with the broken columns."""
+    bad = conform(silver).filter(~F.col("conforms"))
+    return bad.select(
+        "event_id", "kafka_partition", "kafka_offset", F.lit("constraint_violation").alias("error_type"),
+        F.concat(F.lit("violates: "), F.array_join("violations", ", ")).alias("error_message"))
+
+
 def conform_to_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     payload = ("event_type", "company_id", "user_id", "timestamp", "ip_address", "session_id",
                "data_quality_score", "business_context", "partition_key")

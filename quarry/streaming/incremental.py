@@ -325,9 +325,7 @@ def update_gold(spark: SparkSession, path: str, batch_id: int, start: DataFrame,
     current = gold_version(spark, path, batch_id, start)
     rows = gold_plan.loadable(changed)
     # Rows the table cannot take are dead-lettered with the constraints they break.
-    rejects = gold_plan.conform(changed).filter(~F.col("conforms")).select(
-        "event_id", "kafka_partition", "kafka_offset", "violations",
-        F.lit("constraint_violation").alias("error_type"))
+    rejects = gold_plan.constraint_dead_letters(changed)
     write_batch(rejects, os.path.join(os.path.dirname(path), "gold_rejects"), batch_id)
     stream_owned = rows.join(start.select("event_id"), "event_id", "left_anti").select("event_id")
     base = current.join(stream_owned, "event_id", "left_anti")

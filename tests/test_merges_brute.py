@@ -77,3 +77,18 @@ def test_lenient_load_matches_brute_force(spark, data_dir, folder):
             assert getattr(g, col) == e[col], (eid, col)
         assert (g.metadata is None and e["metadata"] is None) or \
             json.loads(g.metadata) == json.loads(e["metadata"]), eid
+
+
+def test_constraint_dead_letters_name_the_broken_columns(spark):
+    from decimal import Decimal
+
+    rows = spark.createDataFrame(
+        [("e1", "T", "c", 1, 0, 5, None, None, None, Decimal("0.5"), "ctx", "k"),
+         (None, "T", None, 1, 0, 6, None, "x" * 60, None, None, "y" * 51, None)],
+        "event_id string, event_type string, company_id string, timestamp bigint, kafka_partition int, "
+        "kafka_offset bigint, user_id string, ip_address string, session_id string, "
+        "data_quality_score decimal(3,2), business_context string, partition_key string")
+    got = gold.constraint_dead_letters(rows).collect()
+    assert len(got) == 1 and got[0].kafka_offset == 6
+    assert got[0].error_type == "constraint_violation"
+    assert got[0].error_message == "violates: business_context, company_id, event_id, ip_address"
