@@ -193,3 +193,14 @@ def stream_incremental_rollups_job(spark: SparkSession, base_dir: str) -> DataFr
     run(archive_file_stream(spark, os.path.join(base_dir, "archive_objects.parquet")), out,
         tables.business_events(spark, base_dir))
     return company_analytics_table(spark, out)
+
+
+def stream_incremental_type_rollups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event-type summary kept by streaming the archive's objects into business_events."""
+    from quarry.session import work_dir
+    from quarry.sources import tables
+
+    out = work_dir(spark, "business_type_rollups")
+    run(archive_file_stream(spark, os.path.join(base_dir, "archive_objects.parquet")), out,
+        tables.business_events(spark, base_dir))
+    return event_type_summary_table(spark, out)
