@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.column_sort import ABSENT, repeated_starts
-from quarry.llm.common import stored, text_slices
+from quarry.llm.common import text_slices
 
 GRAM = 32
 PIECE = 1 << 21  # bytes hashed at a time
 COLLECTION = 1 << 15  # passages sorted together, about
+PASSAGE = ["deal", "gram", "row", "first", "end", "left", "passage"]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -41,18 +42,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[id_col], text).alias("row"), text.cast("binary").alias("text"))
 
     anchors = rows.select("row", "text").mapInArrow(lambda b: _anchor_rows(b, length), "gram bigint, row bigint, place bigint")
-    anchors = stored(anchors, "anchors")
     again = anchors.groupBy("gram").count().where("count > 1").select("gram")
     shared = anchors.join(again, "gram").groupBy("row").agg(F.collect_list(F.struct("place", "gram")).alias("anchors"))
-    passages = rows.select("row", "text").join(shared, "row").mapInArrow(
-        lambda b: _passages(b, length), "gram bigint, row bigint, first bigint, left int, passage binary")
-    repeats = passages.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    # Both joins with the texts take the same columns, so that Spark shuffles the texts once.
+    passages = rows.join(shared, "row").select("id", "row", "text", "anchors").mapInArrow(
+        lambda b: _passages(b, length), "deal bigint, gram bigint, row bigint, first bigint, end bigint, left int, passage binary")
+    repeats = passages.repartition("deal").sortWithinPartitions("gram").mapInArrow(
         lambda b: _repeats(b, length), "row bigint, start bigint, end bigint")
     cuts = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    cuts = stored(cuts, "cuts")
 
     kind = rows.schema["id"].dataType.simpleString()
-    out = rows.join(cuts, "row", "left").select("id", "text", "cuts").mapInArrow(
+    out = rows.join(cuts, "row", "left").select("id", "row", "text", "cuts").mapInArrow(
         _cut, f"id {kind}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
     return out.withColumnRenamed("id", id_col)
 
@@ -100,26 +100,41 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 
 def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes under the strings of each shared anchor; ``left``: how far the anchor lies from their start."""
-    for batch in text_slices(batches, size=1 << 20):
+    """The bytes under the strings of each shared anchor; ``left``: how far the anchor lies from their start.
+
+    Copies are combined before the shuffle.  Where a slice of documents has a
+    passage twice, all its strings are repeated: one copy goes on as a witness
+    for other documents, without a row, and the rest are settled, without a
+    gram or passage, and dealt out evenly.
+    """
+    for batch in text_slices(batches, size=4 << 20):
         lists = batch.column("anchors")
         places, grams = (pa.array(lists.flatten().field(i)).to_numpy() for i in (0, 1))
         count = np.diff(lists.offsets.to_numpy())
         at, left, right = places >> 20, places >> 10 & 1023, places & 1023
         first, end = at - left, at - right + length
         doc = np.repeat(np.arange(len(count)), count)
+        rows = batch.column("row").to_numpy()[doc]
         texts = [t.as_buffer().to_pybytes() for t in batch.column("text")]
-        cut = [texts[d][a:b] for d, a, b in zip(doc.tolist(), first.tolist(), end.tolist())]
-        rows = np.repeat(batch.column("row").to_numpy(), count)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(rows), pa.array(first), pa.array(left.astype(np.int32)), pa.array(cut, pa.binary())],
-                                         names=["gram", "row", "first", "left", "passage"])
+        coded = pa.array([texts[d][a:b] for d, a, b in zip(doc.tolist(), first.tolist(), end.tolist())], pa.binary()).dictionary_encode()
+        code = coded.indices.to_numpy()
+        settled = np.bincount(code, minlength=len(coded.dictionary))[code] > 1
+        one = np.sort(np.unique(code, return_index=True)[1])  # of each passage, the first copy
+        columns = [grams[one], grams[one], rows[one], first[one], end[one], left[one].astype(np.int32)]
+        columns = [pa.array(c, mask=settled[one] if i == 2 else None) for i, c in enumerate(columns)]
+        yield pa.RecordBatch.from_arrays([*columns, coded.dictionary.take(pa.array(code[one]))], names=PASSAGE)
+        rest = [pa.array(c[settled]) for c in (rows + first, rows, first, end)]
+        none = lambda kind: pa.nulls(int(settled.sum()), kind)
+        yield pa.RecordBatch.from_arrays([rest[0], none(pa.int64()), *rest[1:], none(pa.int32()), none(pa.binary())], names=PASSAGE)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Stretches that are repeated, from passages in order of their gram; a gram's passages are compared together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        held.append(batch)
+        settled = batch.filter(batch.column("gram").is_null())
+        yield settled.select(["row", "first", "end"]).rename_columns(["row", "start", "end"])
+        held.append(batch.slice(settled.num_rows))  # rows without a gram come first
         if sum(b.num_rows for b in held) >= COLLECTION:
             whole = pa.Table.from_batches(held).combine_chunks()
             gram = whole["gram"].to_numpy()
@@ -149,8 +164,9 @@ def _repeats_of(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     which, start = np.nonzero(edges == 1)
     end = np.nonzero(edges == -1)[1]
     first = passages["first"].to_numpy()[which] - (most - left[which])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(passages["row"].to_numpy()[which]), pa.array(first + start), pa.array(first + end - 1 + length)], names=["row", "start", "end"])
+    rows = passages["row"].combine_chunks().take(pa.array(which))
+    out = pa.RecordBatch.from_arrays([rows, pa.array(first + start), pa.array(first + end - 1 + length)], names=["row", "start", "end"])
+    yield out.filter(rows.is_valid())
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
