@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from quarry.session import work_dir
 
 # Rows are handed to numpy and regular expressions in slices of about this many bytes of text.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.column_sort import ABSENT, repeated_starts
-from quarry.llm.common import text_slices
+from quarry.llm.common import stored, text_slices
 
 GRAM = 32
 PIECE = 1 << 21  # bytes hashed at a time
@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[id_col], text).alias("row"), text.cast("binary").alias("text"))
 
     anchors = rows.select("row", "text").mapInArrow(lambda b: _anchor_rows(b, length), "gram bigint, row bigint, place bigint")
-    again = anchors.groupBy("gram").count().where("count > 1").select("gram")
+    # Written first, so that both sides of the join are shuffled for it and Spark can split a very common gram.
+    again = stored(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     shared = anchors.join(again, "gram").groupBy("row").agg(F.collect_list(F.struct("place", "gram")).alias("anchors"))
     # Both joins with the texts take the same columns, so that Spark shuffles the texts once.
     passages = rows.join(shared, "row").select("id", "row", "text", "anchors").mapInArrow(

@@ -37,7 +37,7 @@ HEAD = struct.Struct(">4sBQQQQqQQ")
 # Ids of one segment, about; a longer document is still one segment.
 SEGMENT_TOKENS = 16 << 20
 # Words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 
 # A text is cut before each single space between two visible characters.  Byte-level splitting puts a space at the
 # start of a token, so these cuts never fall inside one.  Texts with other spacing are encoded in one piece.
