@@ -28,20 +28,22 @@ def _path(name: str) -> str:
 def strict_object(text: Column) -> Column:
     """A document VARIANT when ``text`` is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` ignores text after the first value, so the text is
-    wrapped in ``[...]``: trailing content then breaks the array (or shows up as
-    a second element), and a value whose last character is ``}`` is an object.
-    The document stays wrapped; ``field`` and friends read from element 0.
+    A value that starts with ``{`` is an object.  The document stays wrapped;
+    ``field`` and friends read from element 0.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    ends_as_object = text.rlike(r"\}\s*$")
-    return F.when(ends_as_object & single, wrapped)
+    return F.when(text.rlike(r"^\s*\{"), strict_value(text))
 
 
-def unwrap(doc: Column) -> Column:
-    """The object VARIANT of a document."""
-    return F.try_variant_get(doc, ROOT, "variant")
+def strict_value(text: Column) -> Column:
+    """``[value, mark]`` as a VARIANT when ``text`` is exactly one strict JSON value, else NULL.
+
+    ``try_parse_json`` ignores text after the first value.  Here a hash of the
+    text follows it in an array: it is the second element only if the text is
+    one whole value, whatever brackets or further values the text ends with.
+    """
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, wrapped)
 
 
 def decode_bytes(value: Column) -> tuple[Column, Column]:

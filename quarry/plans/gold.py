@@ -104,7 +104,7 @@ def new_silver(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.spread(tables.raw_topic(spark, base_dir))
+    return tables.raw_topic(spark, base_dir)
 
 
 def upsert_events_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ GROUP BY event_type
 
 
 def _objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.spread(tables.archive_objects(spark, base_dir))
+    return tables.archive_objects(spark, base_dir)
 
 
 def validate_lenient_job(spark: SparkSession, base_dir: str) -> DataFrame:

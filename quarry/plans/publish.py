@@ -43,7 +43,8 @@ def silver_messages(raw: DataFrame) -> DataFrame:
     """Silver events as JSON messages: the original event plus enrichment fields."""
     s = strict.silver(raw).withColumn("doc", J.strict_object(F.col("raw_text")))
     value = merged_object_json(F.col("doc"), {
-        c: F.col(c) for c in ("processed_at", "data_quality_score", "partition_key", "business_context")
+        c: F.col(c) for c in ("kafka_partition", "kafka_offset", "processed_at", "data_quality_score", "partition_key",
+                              "business_context")
     }, ensure=strict.EVENT_FIELDS)
     return s.select(F.lit(SILVER_TOPIC).alias("topic"), F.col("event_id").alias("key"), value.alias("value"))
 
@@ -55,7 +56,7 @@ def dead_letter_messages(raw: DataFrame) -> DataFrame:
 
 
 def topic_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = tables.spread(tables.raw_topic(spark, base_dir))
+    raw = tables.raw_topic(spark, base_dir)
     return silver_messages(raw).unionByName(dead_letter_messages(raw))
 
 
@@ -71,7 +72,7 @@ def write_kafka(messages: DataFrame, servers: str) -> None:
 
 
 def partition_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = tables.spread(tables.raw_topic(spark, base_dir))
+    raw = tables.raw_topic(spark, base_dir)
     v = strict.routed(raw).filter(F.col("is_valid"))
     strict_rows = v.select(
         F.lit("strict").alias("source"),
@@ -106,9 +107,13 @@ def enriched_archive_job(spark: SparkSession, base_dir: str, processing_date: dt
 
 
 def write_archive(rows: DataFrame, path: str, date_col: str) -> None:
-    """Write archive rows partitioned by date; a re-run replaces the same dates only."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    """Add archive rows under their dates, each load in a folder of its own.
+
+    Earlier loads stay as they are; ``read_archive`` returns the last version of
+    an event within a date, so writing the same rows again changes nothing.
+    """
+    load = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy(date_col, "load").parquet(path)
 
 
 def jsonl_export(events: DataFrame) -> DataFrame:
@@ -124,15 +129,28 @@ def jsonl_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jsonl_export(lenient.enriched(tables.archive_objects(spark, base_dir)))
 
 
-def write_jsonl(lines: DataFrame, prefix: str) -> None:
-    """Sharded text files of JSON lines under ``prefix``."""
-    lines.select("line").write.mode("overwrite").text(prefix)
+def write_jsonl(lines: DataFrame, prefix: str, suffix: str = "") -> None:
+    """Sharded text files of JSON lines in the folder named by ``prefix`` and ``suffix``."""
+    lines.select("line").write.mode("overwrite").text(prefix + suffix)
+
+
+def read_archive(spark: SparkSession, path: str, date_col: str, since: dt.date | None = None,
+                 id_col: str = "event_id") -> DataFrame:
+    """The last version of each event and date that ``write_archive`` wrote; ``since`` leaves older dates unread."""
+    rows = spark.read.option("recursiveFileLookup", "false").schema(_archive_schema(spark, path)).parquet(path)
+    if since is not None:
+        rows = rows.filter(F.col(date_col) >= F.lit(since))
+    columns = [c for c in rows.columns if c not in (date_col, id_col, "load")]
+    last = rows.groupBy(date_col, id_col).agg(F.max_by(F.struct(*columns), "load").alias("_last"))
+    return last.select(*(F.col(c) if c in (date_col, id_col) else F.col(f"_last.{c}") for c in rows.columns if c != "load"))
+
 
+def _archive_schema(spark: SparkSession, path: str):
+    """The files' schema, with the load's name as text (it would be read as a number where it can)."""
+    from pyspark.sql import types as T
 
-def read_archive(spark: SparkSession, path: str, date_col: str, since: dt.date | None = None) -> DataFrame:
-    """Archive rows written by ``write_archive``; a ``since`` date prunes older partitions unread."""
-    rows = spark.read.parquet(path)
-    return rows if since is None else rows.filter(F.col(date_col) >= F.lit(since))
+    found = spark.read.parquet(path).schema
+    return T.StructType([T.StructField("load", T.StringType()) if f.name == "load" else f for f in found])
 
 
 def retained(spark: SparkSession, path: str, date_col: str, as_of: dt.datetime,

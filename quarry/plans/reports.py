@@ -25,7 +25,7 @@ GOLD_ALL_COLUMNS = (
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.spread(tables.raw_topic(spark, base_dir))
+    return tables.raw_topic(spark, base_dir)
 
 
 # --------------------------------------------------------------------------- gold table
@@ -386,10 +386,10 @@ def jsonl_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dead_letter_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     r = strict.routed(_raw(spark, base_dir)).withColumn("day", F.to_date("kafka_ts"))
-    per_type = r.filter(F.col("error_type").isNotNull()).groupBy("day", "error_type").agg(
-        F.count(F.lit(1)).alias("rejects"))
-    per_day = r.groupBy("day").agg(F.count(F.lit(1)).alias("messages"))
-    return per_type.join(per_day, "day").select("day", "error_type", "rejects", "messages")
+    per_type = r.groupBy("day", "error_type").agg(F.count(F.lit(1)).alias("rejects"))
+    messages = F.sum("rejects").over(Window.partitionBy("day"))  # a few rows a day
+    return per_type.withColumn("messages", messages).filter(F.col("error_type").isNotNull()).select(
+        "day", "error_type", "rejects", "messages")
 
 
 def redelivery_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -519,8 +519,9 @@ def event_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     objects = tables.archive_objects(spark, base_dir)
-    arch = objects.filter(validate.archive_event_keys(objects)).dropDuplicates(["bucket", "object_key"]).withColumn(
-        "event_id", F.regexp_extract(F.col("object_key"), r"/([^/]*)\.json$", 1))
+    arch = objects.filter(validate.archive_event_keys(objects)).select(
+        "bucket", "object_key", F.sha2("content", 256).alias("content"),  # a digest is enough to compare copies
+        F.regexp_extract(F.col("object_key"), r"/([^/]*)\.json$", 1).alias("event_id")).dropDuplicates(["bucket", "object_key"])
     g = arch.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("object_key")).alias("object_keys"),

@@ -82,7 +82,7 @@ def silver(raw: DataFrame, payload=SILVER_PAYLOAD) -> DataFrame:
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.spread(tables.raw_topic(spark, base_dir))
+    return tables.raw_topic(spark, base_dir)
 
 
 def decode_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:

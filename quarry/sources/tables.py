@@ -58,15 +58,10 @@ def schema_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "schema_subjects")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the cluster's default parallelism.
-
-    Decoding JSON is CPU-bound; a table stored as one or two large row groups
-    would otherwise be parsed by one or two tasks.  Scans that already have
-    enough splits (any large table) are returned unchanged, with no shuffle.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+
+def output_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "output_topics")
+
+
+def output_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "output_offsets")

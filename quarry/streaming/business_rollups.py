@@ -119,9 +119,10 @@ def inserted_updates(objects_stream: DataFrame) -> DataFrame:
     fields = (*lenient.LOAD_ORDER, *lenient.BUSINESS_COLUMNS)
     packed = F.struct(*[F.col(c) for c in fields], F.col("_clock"))
     agg = events.groupBy("event_id").agg(
-        F.min(packed).alias("_row"), F.min("_clock").alias("_first_seen"), F.max("_clock").alias("_now"))
+        F.min(packed).alias("_row"), F.min("_clock").alias("_first_seen"), F.max("_clock").alias("_last_seen"))
     return agg.select("event_id", *[F.col("_row")[c].alias(c) for c in fields],
-                      F.col("_row._clock").alias("_row_clock"), "_first_seen", "_now")
+                      F.col("_row._clock").alias("_row_clock"), "_first_seen", "_last_seen",
+                      F.unix_micros(F.current_timestamp()).alias("_now"))
 
 
 def _batch(out_dir: str, stored: DataFrame):
@@ -131,9 +132,9 @@ def _batch(out_dir: str, stored: DataFrame):
         spark = emitted.sparkSession
         # Ids stored before the stream are not inserted again; their later objects are updates.
         emitted = emitted.join(stored.select("event_id"), "event_id", "left_anti").persist()
-        is_new = F.col("_first_seen") == F.col("_now")
+        is_new = (F.col("_first_seen") == F.col("_now")) & (F.col("_last_seen") == F.col("_now"))
         row_is_fresh = F.col("_row_clock") == F.col("_now")
-        helper = ("_first_seen", "_now", "_row_clock")
+        helper = ("_first_seen", "_last_seen", "_now", "_row_clock")
         new_rows = emitted.filter(is_new).drop(*helper)
         moved_to = emitted.filter(~is_new & row_is_fresh).drop(*helper)
         has_moves = moved_to.limit(1).count() > 0

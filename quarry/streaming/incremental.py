@@ -327,8 +327,10 @@ def update_gold(spark: SparkSession, path: str, batch_id: int, start: DataFrame,
     # Rows the table cannot take are dead-lettered with the constraints they break.
     rejects = gold_plan.constraint_dead_letters(changed)
     write_batch(rejects, os.path.join(os.path.dirname(path), "gold_rejects"), batch_id)
-    stream_owned = rows.join(start.select("event_id"), "event_id", "left_anti").select("event_id")
-    base = current.join(stream_owned, "event_id", "left_anti")
+    # Every changed id starts over from what the table held before the stream, even if its new row cannot be loaded.
+    ids = changed.select("event_id").distinct()
+    untouched = current.join(ids, "event_id", "left_anti")
+    base = untouched.unionByName(start.select("event_id", *GOLD_COLUMNS).join(ids, "event_id", "left_semi"))
     batch = upsert.collapse_batch(rows, "event_id", ARRIVAL, gold_plan.INSERT_FIRST, gold_plan.UPDATE_COLUMNS)
     merged = upsert.merge(base, batch, "event_id", GOLD_COLUMNS, update_cols=gold_plan.UPDATE_COLUMNS)
     write_batch(merged.drop("_action"), path, batch_id)

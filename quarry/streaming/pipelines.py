@@ -124,9 +124,10 @@ def silver_updates(raw_stream: DataFrame) -> DataFrame:
     events = strict.strict_events(raw_stream).withColumn("_clock", F.unix_micros(F.current_timestamp()))
     packed = F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in SILVER_STATE_FIELDS], F.col("_clock"))
     agg = events.groupBy("event_id").agg(
-        F.min(packed).alias("_row"), F.min("_clock").alias("_first_seen"), F.max("_clock").alias("_now"))
+        F.min(packed).alias("_row"), F.min("_clock").alias("_first_seen"), F.max("_clock").alias("_last_seen"))
     return agg.select("event_id", *[F.col("_row")[c].alias(c) for c in (*ARRIVAL, *SILVER_STATE_FIELDS)],
-                      F.col("_row._clock").alias("_row_clock"), "_first_seen", "_now")
+                      F.col("_row._clock").alias("_row_clock"), "_first_seen", "_last_seen",
+                      F.unix_micros(F.current_timestamp()).alias("_now"))
 
 
 def compact_silver(updates: DataFrame) -> DataFrame:
@@ -145,11 +146,12 @@ def _silver_batch(out_dir: str, gold_start: DataFrame | None):
     def process(emitted: DataFrame, batch_id: int) -> None:
         spark = emitted.sparkSession
         emitted = emitted.persist()
-        # Every emitted id had input in this micro-batch, so _now is this batch's clock.
-        is_new = F.col("_first_seen") == F.col("_now")
+        # _now is this micro-batch's clock.  The wall clock may step back between batches, so an id is new
+        # only if both ends of what its state has seen are this clock.
+        is_new = (F.col("_first_seen") == F.col("_now")) & (F.col("_last_seen") == F.col("_now"))
         row_is_fresh = F.col("_row_clock") == F.col("_now")
-        new_rows = emitted.filter(is_new).drop("_first_seen", "_now", "_row_clock")
-        moved_to = emitted.filter(~is_new & row_is_fresh).drop("_first_seen", "_now", "_row_clock").persist()
+        new_rows = emitted.filter(is_new).drop("_first_seen", "_last_seen", "_now", "_row_clock")
+        moved_to = emitted.filter(~is_new & row_is_fresh).drop("_first_seen", "_last_seen", "_now", "_row_clock").persist()
         changed = new_rows.unionByName(moved_to)
         has_moves = moved_to.limit(1).count() > 0
         if has_moves:
@@ -267,6 +269,7 @@ def _lenient_batch(out_dir: str, business_start: DataFrame | None):
 
     from quarry.plans import publish
     from quarry.streaming import incremental as inc
+    from quarry.streaming.lenient_archive import merge_positioned, positioned
 
     def process(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
@@ -280,9 +283,8 @@ def _lenient_batch(out_dir: str, business_start: DataFrame | None):
         if business_start is not None:
             path = os.path.join(out_dir, "business_events")
             current = inc.latest_version(spark, path, batch_id)
-            base = business_start if current is None else current
-            merged = lenient_plan.upsert_business(base, rows, order=ARRIVAL).drop("_action")
-            inc.write_batch(merged, path, batch_id)
+            base = positioned(business_start) if current is None else current
+            inc.write_batch(merge_positioned(base, ordered_rows, F.current_timestamp()), path, batch_id)
         rows.unpersist()
 
     return process

@@ -16,6 +16,9 @@ values = st.recursive(scalars, lambda inner: st.one_of(
     st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=5), inner, max_size=3)), max_leaves=8)
 
 
+TAILS = {6: "]}", 7: "] , {}", 8: ", 1", 9: ",[", 10: "}"}
+
+
 def _mutate(text: str, how: int, cut: int) -> str:
     """Made-up damage of the kinds seen on the topic: cuts, trailing text, quotes, repeated keys."""
     if how == 0:
@@ -28,11 +31,13 @@ def _mutate(text: str, how: int, cut: int) -> str:
         return text.replace('"', "'")
     if how == 4 and text.startswith("{") and len(text) > 2:
         return '{"k":1,"k":2,' + text[1:]
+    if how in TAILS:
+        return text + TAILS[how]
     return "  " + text + "\n"
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(values, st.integers(0, 5), st.integers(0, 50)), min_size=20, max_size=40))
+@given(st.lists(st.tuples(values, st.integers(0, 10), st.integers(0, 50)), min_size=20, max_size=40))
 def test_decoding_agrees_with_python(spark, cases):
     texts = [_mutate(json.dumps(v, ensure_ascii=False), how, cut) for v, how, cut in cases]
     raw = topic_frame(spark, [(0, i, 1, None, t) for i, t in enumerate(texts)])

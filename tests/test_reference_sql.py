@@ -7,9 +7,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from quarry.plans import lenient, reports
+from quarry.plans import lenient, outputs, reports
 
 CASES = [
+    ("output_retention", outputs.OUTPUT_RETENTION_SQL, outputs.output_retention_job),
+    ("output_lag", outputs.OUTPUT_LAG_SQL, outputs.output_lag_job),
+    ("summary_rebuild", outputs.SUMMARY_REBUILD_SQL, outputs.summary_rebuild_job),
     ("total_events", reports.TOTAL_EVENTS_SQL, reports.total_events_job),
     ("context_distribution", reports.CONTEXT_DISTRIBUTION_SQL, reports.context_distribution_job),
     ("overview_stats", reports.OVERVIEW_STATS_SQL, reports.overview_stats_job),
@@ -53,7 +56,7 @@ def _duck(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("gold_events", "business_events", "summary_state", "group_offsets", "raw_topic",
-                 "archive_objects"):
+                 "archive_objects", "output_topics", "output_offsets"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 

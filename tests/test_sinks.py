@@ -27,9 +27,9 @@ def test_raw_archive_round_trip_and_pruning(spark, small):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
     assert pruned.count() == back.filter(F.col("ingest_date") >= since).count()
-    # A second write of the same days replaces them instead of adding rows.
+    # Writing the same rows again changes nothing for a reader.
     publish.write_archive(rows, path, "ingest_date")
-    assert spark.read.parquet(path).count() == rows.count()
+    assert publish.read_archive(spark, path, "ingest_date").count() == rows.count()
     for r in rows.limit(5).collect():
         doc = json.loads(r.content)
         assert doc["event_id"] == r.event_id and "original_event" in doc
@@ -46,11 +46,20 @@ def test_retained_skips_expired_dates(spark, small):
     assert kept.agg(F.min("ingest_date")).first()[0] >= last - dt.timedelta(days=7)
 
 
+def test_archive_keeps_earlier_loads_and_last_versions(spark):
+    path = os.path.join(_tmp(), "archive")
+    day = dt.date(2025, 3, 3)
+    for rows in ([("a", "1"), ("b", "1")], [("b", "2"), ("c", "2")]):
+        publish.write_archive(spark.createDataFrame([(day, *r) for r in rows], "day date, event_id string, content string"), path, "day")
+    found = publish.read_archive(spark, path, "day").collect()
+    assert sorted((r.event_id, r.content) for r in found) == [("a", "1"), ("b", "2"), ("c", "2")]
+
+
 def test_jsonl_export_round_trip(spark, small):
     lines = publish.jsonl_export(lenient.enriched(tables.archive_objects(spark, small)))
     prefix = os.path.join(_tmp(), "export")
-    publish.write_jsonl(lines, prefix)
-    back = sorted(_without_clock(r.value) for r in spark.read.text(prefix).collect())
+    publish.write_jsonl(lines, prefix, ".jsonl")
+    back = sorted(_without_clock(r.value) for r in spark.read.text(prefix + ".jsonl").collect())
     want = sorted(_without_clock(r.line) for r in lines.collect())
     assert back == want
     assert all("pipeline_version" in json.loads(x) for x in back)
