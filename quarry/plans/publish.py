@@ -137,7 +137,7 @@ def write_jsonl(lines: DataFrame, prefix: str, suffix: str = "") -> None:
 def read_archive(spark: SparkSession, path: str, date_col: str, since: dt.date | None = None,
                  id_col: str = "event_id") -> DataFrame:
     """The last version of each event and date that ``write_archive`` wrote; ``since`` leaves older dates unread."""
-    rows = spark.read.option("recursiveFileLookup", "false").schema(_archive_schema(spark, path)).parquet(path)
+    rows = spark.read.schema(_archive_schema(spark, path)).parquet(path)
     if since is not None:
         rows = rows.filter(F.col(date_col) >= F.lit(since))
     columns = [c for c in rows.columns if c not in (date_col, id_col, "load")]

@@ -172,3 +172,22 @@ def test_lenient_archive_stream_equals_batch_load(spark, small):
     got = la.business_events_table(spark, out).select(*cols)
     want = lenient.lenient_archive_load_job(spark, small).select(*cols)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_gold_drops_an_id_whose_earlier_message_cannot_be_loaded(spark, small):
+    import json
+
+    from conftest import topic_frame
+    from quarry.streaming import incremental
+
+    feed, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    start = tables.gold_events(spark, small).limit(0)
+    event = {"event_id": "made-up", "event_type": "USER_LOGIN", "user_id": "u", "timestamp": 1, "metadata": {}}
+    allowed = spark.read.parquet(os.path.join(small, "gold_events.parquet")).select("event_type").first()[0]
+    # The message that arrives in the second micro-batch stands earlier in the topic and has no company.
+    for offset, company, expected in ((5, "c", ["made-up"]), (1, None, [])):
+        value = json.dumps({**event, "event_type": allowed, "company_id": company})
+        topic_frame(spark, [(0, offset, offset, None, value)]).coalesce(1).write.mode("append").parquet(feed)
+        streams.run_bronze_to_silver(streams.topic_file_stream(spark, feed, files_per_trigger=1), out, start)
+        gold = incremental.latest_version(spark, os.path.join(out, "gold"))
+        assert [r.event_id for r in gold.collect()] == expected
