@@ -16,8 +16,9 @@ import sys
 
 MODULES = (
     "quarry.plans.strict", "quarry.plans.lenient", "quarry.plans.ingest", "quarry.plans.gold",
-    "quarry.plans.reports", "quarry.plans.publish", "quarry.streaming.pipelines",
-    "quarry.streaming.business_rollups", "quarry.streaming.lenient_archive",
+    "quarry.plans.reports", "quarry.plans.publish", "quarry.plans.outputs", "quarry.plans.runs", "quarry.plans.replay",
+    "quarry.streaming.pipelines", "quarry.streaming.business_rollups", "quarry.streaming.lenient_archive",
+    "quarry.streaming.gold_sink",
 )
 
 

@@ -39,9 +39,9 @@ def merged_object_json(doc: Column, extra: dict[str, Column], ensure=()) -> Colu
     return F.to_json(F.map_concat(kept, added))
 
 
-def silver_messages(raw: DataFrame) -> DataFrame:
-    """Silver events as JSON messages: the original event plus enrichment fields."""
-    s = strict.silver(raw).withColumn("doc", J.strict_object(F.col("raw_text")))
+def event_messages(silver: DataFrame) -> DataFrame:
+    """Silver rows (with their ``raw_text``) as JSON messages: the original event plus enrichment fields."""
+    s = silver.withColumn("doc", J.strict_object(F.col("raw_text")))
     value = merged_object_json(F.col("doc"), {
         c: F.col(c) for c in ("kafka_partition", "kafka_offset", "processed_at", "data_quality_score", "partition_key",
                               "business_context")
@@ -49,6 +49,10 @@ def silver_messages(raw: DataFrame) -> DataFrame:
     return s.select(F.lit(SILVER_TOPIC).alias("topic"), F.col("event_id").alias("key"), value.alias("value"))
 
 
+def silver_messages(raw: DataFrame) -> DataFrame:
+    return event_messages(strict.silver(raw))
+
+
 def dead_letter_messages(raw: DataFrame) -> DataFrame:
     d = validate.dead_letters(strict.routed(raw))
     value = F.to_json(F.struct(*d.columns), {"ignoreNullFields": "false"})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
@@ -301,28 +301,44 @@ def consumer_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.greatest(end - F.col("committed_offset"), F.lit(0)).alias("lag"))
 
 
+def unread(offsets: DataFrame, group_id: str, topic: str = "raw-events") -> Column:
+    """Whether a message is at or after the group's latest commit in its partition; without a commit all are.
+
+    One offset per partition is read on the driver, so that the scan itself
+    can leave out what the group has read.
+    """
+    commits = latest_commits(offsets, topic).filter(F.col("group_id") == group_id).collect()
+    partition = F.col("kafka_partition")
+    out = ~partition.isin([c.kafka_partition for c in commits]) if commits else F.lit(True)
+    for c in commits:
+        out = out | ((partition == c.kafka_partition) & (F.col("kafka_offset") >= c.committed_offset))
+    return out
+
+
 def resume_from_committed_offsets(raw: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the group's restart point per partition (earliest without a commit)."""
-    commits = latest_commits(offsets).filter(F.col("group_id") == group_id).select(
-        "kafka_partition", "committed_offset")
-    j = raw.join(commits, "kafka_partition", "left")
-    keep = F.col("committed_offset").isNull() | (F.col("kafka_offset") >= F.col("committed_offset"))
-    return j.filter(keep).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value")
+    return raw.filter(unread(offsets, group_id)).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value")
 
 
 def consume_from_commits(raw: DataFrame, offsets: DataFrame, group_id: str, process, commits_path: str) -> None:
     """Resume ``group_id``: process the unread messages, then log the group's new commits.
 
-    ``process(df)`` must write the outputs of the messages it is given; the
-    next offsets are appended to the commit log only after it returns, so a
-    failure in between re-reads the messages rather than losing them.
+    The end offsets are fixed first, and only messages before them are
+    processed; later ones wait for the next run.  ``process(df)`` must write
+    the outputs of the messages it is given.  The new offsets are appended to
+    the commit log only after it returns, so a failure in between re-reads the
+    messages rather than losing them.
     """
+    spark = raw.sparkSession
     todo = resume_from_committed_offsets(raw, offsets, group_id)
-    process(todo)
-    commits = todo.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset"))
-    commits.select(F.lit(group_id).alias("group_id"), F.lit("raw-events").alias("topic"), "kafka_partition",
-                   "committed_offset", F.current_timestamp().alias("committed_at")
-                   ).write.mode("append").parquet(commits_path)
+    ends = todo.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("end")).collect()  # one row a partition
+    before = F.lit(False)
+    for e in ends:
+        before = before | ((F.col("kafka_partition") == e.kafka_partition) & (F.col("kafka_offset") < e.end))
+    process(todo.filter(before))
+    commits = [(group_id, "raw-events", e.kafka_partition, e.end) for e in ends]
+    spark.createDataFrame(commits, "group_id string, topic string, kafka_partition int, committed_offset bigint").withColumn(
+        "committed_at", F.current_timestamp()).write.mode("append").parquet(commits_path)
 
 
 def resume_from_committed_offsets_job(spark: SparkSession, base_dir: str, group_id: str | None = None) -> DataFrame:

@@ -25,8 +25,8 @@ SILVER_COLUMNS = (
 )
 
 
-def flatten(valid: DataFrame) -> DataFrame:
-    """Valid routed messages -> one flat, enriched row per message.
+def flatten(valid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Valid routed messages -> one flat, enriched row per message, with the columns ``carry``.
 
     Fields are text (strings unquoted, other JSON as text, null/absent NULL);
     ``timestamp`` is integer ms (integer text converted, else NULL);
@@ -39,7 +39,7 @@ def flatten(valid: DataFrame) -> DataFrame:
     return enriched.select(
         *ARRIVAL, "msg_key", "value", "raw_text",
         *[fields[n].alias(n) for n in EVENT_FIELDS],
-        *ENRICHED_FIELDS,
+        *ENRICHED_FIELDS, *carry,
     )
 
 

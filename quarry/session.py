@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for hour and day buckets, AQE
 # for runtime coalescing and skew handling.
@@ -63,3 +63,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     the same path.
     """
     return os.path.join(shared_dir(spark).rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str, *partitions: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder, partitioned by ``partitions``, and read it back.
+
+    Several outputs that start from the same rows then decode them once, and a
+    lost executor costs a read instead of the steps before it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

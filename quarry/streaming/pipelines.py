@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators import validate
 from quarry.operators.dedup import ARRIVAL
@@ -31,13 +32,14 @@ from quarry.sources.tables import RAW_TOPIC_SCHEMA
 # --------------------------------------------------------------------------- sources
 
 
-def topic_file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def topic_file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+                      schema: StructType = RAW_TOPIC_SCHEMA) -> DataFrame:
     """The raw topic as a stream from parquet files with the topic's columns.
 
     ``path`` is a folder that receives new files, or a single file (streamed
     from its folder with a file-name filter).
     """
-    reader = spark.readStream.schema(RAW_TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if os.path.isfile(path):
