@@ -103,30 +103,47 @@ def company_context_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def company_partials(events: DataFrame) -> DataFrame:
+    """Per company: count, greatest timestamp, score sum and count, and events per non-null context, in one pass."""
+    pairs = events.groupBy("company_id", "business_context").agg(
+        F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("mx"),
+        F.sum(score_hundredths(F.col("data_quality_score"))).alias("s"), F.count("data_quality_score").alias("c"))
+    return pairs.groupBy("company_id").agg(
+        F.sum("n").alias("n"), F.max("mx").alias("mx"), F.sum("s").alias("s"), F.sum("c").alias("c"),
+        F.map_from_entries(F.filter(
+            F.collect_list(F.struct(F.col("business_context").alias("k"), F.col("n").alias("v"))),
+            lambda e: e["k"].isNotNull())).alias("ctx"))
+
+
+def finish_company(partials: DataFrame) -> DataFrame:
+    """Company analytics with the counts per context."""
+    return partials.select(
+        "company_id", F.col("n").alias("total_events"), F.col("mx").alias("last_event_timestamp"),
+        mean_half_up(F.col("s"), F.col("c")).alias("avg_data_quality"),
+        F.coalesce(F.col("ctx"), F.create_map().cast("map<string,bigint>")).alias("business_contexts"))
+
+
 def event_type_summary(events: DataFrame, order_cols=("created_at", "event_id")) -> DataFrame:
     """Per event type: total, exact distinct companies, mean score, time of the latest stored row.
 
     ``last_occurrence`` is the ``timestamp`` of the row that is last by
     ``order_cols`` (not the greatest timestamp), cut to whole seconds.
-    Distinct companies are counted by a two-level group, which combines
-    map-side and stays exact for any number of companies.
+    Companies are grouped first, so the distinct count is exact, combines
+    map-side and needs no second pass.
     """
-    per_type = events.groupBy("event_type").agg(
-        F.count(F.lit(1)).alias("total_count"),
-        F.sum(score_hundredths(F.col("data_quality_score"))).alias("_s"),
-        F.count("data_quality_score").alias("_n"),
-        F.max(F.struct(*[F.col(c) for c in order_cols], F.col("timestamp").alias("v"))).alias("_last"),
+    pairs = events.groupBy("event_type", "company_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(score_hundredths(F.col("data_quality_score"))).alias("s"),
+        F.count("data_quality_score").alias("c"),
+        F.max(F.struct(*[F.col(c) for c in order_cols], F.col("timestamp").alias("v"))).alias("last"),
     )
-    companies = (
-        events.select("event_type", "company_id").filter(F.col("company_id").isNotNull())
-        .distinct()
-        .groupBy("event_type").agg(F.count(F.lit(1)).alias("unique_companies"))
-    )
-    return per_type.join(companies, "event_type", "left").select(
-        "event_type", "total_count",
-        F.coalesce(F.col("unique_companies"), F.lit(0)).cast("bigint").alias("unique_companies"),
-        mean_half_up(F.col("_s"), F.col("_n")).alias("avg_quality_score"),
-        F.timestamp_seconds(F.floor(F.col("_last.v") / 1000)).alias("last_occurrence"),
+    return pairs.groupBy("event_type").agg(
+        F.sum("n").alias("total_count"), F.count("company_id").alias("unique_companies"),
+        F.sum("s").alias("s"), F.sum("c").alias("c"), F.max("last").alias("last"),
+    ).select(
+        "event_type", "total_count", "unique_companies",
+        mean_half_up(F.col("s"), F.col("c")).alias("avg_quality_score"),
+        F.timestamp_seconds(F.floor(F.col("last.v") / 1000)).alias("last_occurrence"),
     )
 
 

@@ -111,9 +111,8 @@ ERROR_MESSAGES = {
 }
 
 
-def dead_letters(routed: DataFrame) -> DataFrame:
-    """Rejected messages with raw payload, id, error type and a readable message."""
-    event_id = F.coalesce(J.string_value("event_id"), F.col("msg_key"))
+def dead_letter_columns() -> dict[str, Column]:
+    """Columns of a dead letter, read from a routed message: raw payload, id, error type and a readable message."""
     message = (
         F.when(F.col("error_type") == MALFORMED, F.lit(ERROR_MESSAGES[MALFORMED]))
         .when(F.col("error_type") == MISSING,
@@ -121,13 +120,19 @@ def dead_letters(routed: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit(ERROR_MESSAGES[BAD_TYPE]),
                             F.coalesce(F.col("event_type_text"), F.lit("null"))))
     )
-    return routed.filter(F.col("error_type").isNotNull()).select(
-        "kafka_partition", "kafka_offset",
-        event_id.alias("event_id"),
-        F.col("raw_text").alias("raw_event"),
-        "error_type",
-        message.alias("error_message"),
-    )
+    return {
+        "kafka_partition": F.col("kafka_partition"),
+        "kafka_offset": F.col("kafka_offset"),
+        "event_id": F.coalesce(J.string_value("event_id"), F.col("msg_key")),
+        "raw_event": F.col("raw_text"),
+        "error_type": F.col("error_type"),
+        "error_message": message,
+    }
+
+
+def dead_letters(routed: DataFrame) -> DataFrame:
+    """Rejected messages as dead letters."""
+    return routed.filter(F.col("error_type").isNotNull()).select(*(c.alias(n) for n, c in dead_letter_columns().items()))
 
 
 def lenient_error() -> Column:

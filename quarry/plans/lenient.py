@@ -185,11 +185,7 @@ def insert_if_absent_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_rollups_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company analytics over rows as first inserted (later updates ignored)."""
     rows = inserted_rows(tables.business_events(spark, base_dir), enriched(_objects(spark, base_dir)))
-    analytics = rollups.company_analytics(rows)
-    contexts = rollups.company_context_counts(rows)
-    return analytics.join(contexts, "company_id", "left").select(
-        "company_id", "total_events", "last_event_timestamp", "avg_data_quality", "business_contexts"
-    )
+    return rollups.finish_company(rollups.company_partials(rows))
 
 
 def incremental_type_rollups_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,9 +217,7 @@ def company_analytics_refreshed_job(spark: SparkSession, base_dir: str) -> DataF
     new values: the refreshed view of the same figures.
     """
     merged = upsert_business(tables.business_events(spark, base_dir), enriched(_objects(spark, base_dir)))
-    analytics = rollups.company_analytics(merged)
-    contexts = rollups.company_context_counts(merged)
-    return analytics.join(contexts, "company_id", "left")
+    return rollups.finish_company(rollups.company_partials(merged))
 
 
 def company_analytics_job(spark: SparkSession, base_dir: str) -> DataFrame:

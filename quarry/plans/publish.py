@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions import json as J
 from quarry.functions.rules import strict_partition_key
 from quarry.operators import enrich, validate
+from quarry.operators.dedup import ARRIVAL, first_per_key
 from quarry.plans import lenient, strict
 from quarry.sources import tables
 
@@ -39,29 +40,39 @@ def merged_object_json(doc: Column, extra: dict[str, Column], ensure=()) -> Colu
     return F.to_json(F.map_concat(kept, added))
 
 
-def event_messages(silver: DataFrame) -> DataFrame:
-    """Silver rows (with their ``raw_text``) as JSON messages: the original event plus enrichment fields."""
-    s = silver.withColumn("doc", J.strict_object(F.col("raw_text")))
-    value = merged_object_json(F.col("doc"), {
+def outgoing(raw: DataFrame) -> DataFrame:
+    """The message that each raw message leads to, before deduplication, with its arrival and ``is_valid``.
+
+    A valid event keeps all its fields and gains the enrichment fields; a
+    rejected one becomes a dead letter.
+    """
+    r = enrich.enrich_strict(strict.routed(raw))
+    silver = merged_object_json(F.col("doc"), {
         c: F.col(c) for c in ("kafka_partition", "kafka_offset", "processed_at", "data_quality_score", "partition_key",
                               "business_context")
     }, ensure=strict.EVENT_FIELDS)
-    return s.select(F.lit(SILVER_TOPIC).alias("topic"), F.col("event_id").alias("key"), value.alias("value"))
+    letter = validate.dead_letter_columns()
+    dead = F.to_json(F.struct(*(c.alias(n) for n, c in letter.items())), {"ignoreNullFields": "false"})
+    either = lambda a, b: F.when(F.col("is_valid"), a).otherwise(b)
+    return r.select(*ARRIVAL, "is_valid", either(F.lit(SILVER_TOPIC), F.lit(DEAD_LETTER_TOPIC)).alias("topic"),
+                    either(F.col("event_id"), letter["event_id"]).alias("key"), either(silver, dead).alias("value"))
 
 
 def silver_messages(raw: DataFrame) -> DataFrame:
-    return event_messages(strict.silver(raw))
-
-
-def dead_letter_messages(raw: DataFrame) -> DataFrame:
-    d = validate.dead_letters(strict.routed(raw))
-    value = F.to_json(F.struct(*d.columns), {"ignoreNullFields": "false"})
-    return d.select(F.lit(DEAD_LETTER_TOPIC).alias("topic"), F.col("event_id").alias("key"), value.alias("value"))
+    """Silver events as JSON messages: the first valid message of each event id."""
+    valid = outgoing(raw).filter(F.col("is_valid"))
+    return first_per_key(valid, ["key"], ARRIVAL, ["topic", "value"]).select("topic", "key", "value")
 
 
 def topic_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = tables.raw_topic(spark, base_dir)
-    return silver_messages(raw).unionByName(dead_letter_messages(raw))
+    """One message per silver event and per reject.
+
+    The topic is read and decoded once: valid messages group by their event
+    id, and each reject is a group of its own.
+    """
+    rows = outgoing(tables.raw_topic(spark, base_dir)).withColumn(
+        "_reject", F.when(~F.col("is_valid"), F.struct("kafka_partition", "kafka_offset")))
+    return first_per_key(rows, ["key", "_reject"], ARRIVAL, ["topic", "value"]).select("topic", "key", "value")
 
 
 def write_topic(messages: DataFrame, path: str) -> None:
@@ -91,8 +102,6 @@ def partition_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_archive(events: DataFrame, processing_date: dt.date) -> DataFrame:
     """Last loaded version of each event under ``events/<yyyy/MM/dd>/<event_id>.json``."""
-    from quarry.operators.dedup import first_per_key
-
     cols = ("event_type", "company_id", "data_quality_score", "business_context", "partition_key",
             "pipeline_version")
     keyed = events.withColumn("event_id", F.coalesce(F.col("event_id"), F.lit("unknown")))

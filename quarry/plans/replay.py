@@ -67,7 +67,7 @@ def redrive(letters: DataFrame, gold: DataFrame, out_dir: str) -> DataFrame:
     ).write.partitionBy("outcome").parquet(path)
     done = spark.read.schema(checked.schema.add("outcome", "string").add("redriven_at", "timestamp")).parquet(path)
     recovered = done.filter(F.col("outcome") == "recovered").select(*ARRIVAL, "msg_key", "value")
-    publish.write_topic(publish.event_messages(strict.strict_events(recovered)), os.path.join(out_dir, "topic"))
+    publish.write_topic(publish.outgoing(recovered).select("topic", "key", "value"), os.path.join(out_dir, "topic"))
     return done
 
 

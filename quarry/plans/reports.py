@@ -367,11 +367,25 @@ def retention_expire_job(spark: SparkSession, base_dir: str, as_of: dt.datetime
         "kafka_partition", "kafka_offset", "kafka_ts")
 
 
+# Offsets of one partition that are numbered together.
+LINE_RANGE = 100_000
+
+
 def jsonl_lines(raw: DataFrame) -> DataFrame:
-    """The topic as JSON-lines text: one line per message, numbered in (partition, offset) order."""
+    """The topic as JSON-lines text: one line per message, numbered in (partition, offset) order.
+
+    Messages are counted by ranges of offsets; the counts before a range give
+    its first number, so the text itself is shuffled once.
+    """
+    place = ["kafka_partition", "_range"]
+    ranged = raw.withColumn("_range", F.floor(F.col("kafka_offset") / LINE_RANGE))
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    starts = ranged.groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).select(
+        *place, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     text = F.regexp_replace(F.make_valid_utf8(F.col("value").cast("string")), r"[\r\n]", "")
-    lines = raw.select("kafka_partition", "kafka_offset", text.alias("raw_line"))
-    return ordered.row_number(lines, ["kafka_partition", "kafka_offset"], "line_no").select("line_no", "raw_line")
+    lines = ranged.select(*place, "kafka_offset", text.alias("raw_line")).join(starts, place)
+    number = F.col("_start") + F.row_number().over(Window.partitionBy(*place).orderBy("kafka_offset"))
+    return lines.select(number.alias("line_no"), "raw_line")
 
 
 def parse_jsonl(lines: DataFrame, fail_fast: bool = False) -> DataFrame:
@@ -495,10 +509,10 @@ def heavy_hitter_companies_job(spark: SparkSession, base_dir: str, phi: float =
     """
     v = strict.routed(_raw(spark, base_dir)).filter(F.col("is_valid"))
     per = v.groupBy(F.col("company_id_text").alias("company_id")).agg(F.count(F.lit(1)).alias("approx_count"))
-    # N, the number of valid messages, is the sum of the company counts (null companies included).
-    n = per.agg(F.sum("approx_count")).first()[0] or 0
-    return per.filter(F.col("company_id").isNotNull() & (F.col("approx_count") >= F.lit(phi * n))).select(
-        "company_id", "approx_count")
+    # The number of valid messages is the sum of the company counts (null companies included).  The null company
+    # is left out by its count: a filter on the company would be pushed below the counts, which both sides share.
+    least = per.agg(F.sum("approx_count") * phi).scalar()
+    return per.filter(F.when(F.col("company_id").isNotNull(), F.col("approx_count")) >= least)
 
 
 # --------------------------------------------------------------------------- archive
@@ -506,10 +520,9 @@ def heavy_hitter_companies_job(spark: SparkSession, base_dir: str, phi: float =
 
 def archive_listing(objects: DataFrame, prefix: str = "raw-events/") -> DataFrame:
     """Objects whose key starts with ``prefix``, with the total on every row."""
-    listed = objects.dropDuplicates(["bucket", "object_key"]).filter(F.col("object_key").startswith(prefix)).select(
-        "object_key", "size_bytes", "last_modified")
-    # The total is one number: count first, then stamp it on every row.
-    return listed.withColumn("total_objects", F.lit(listed.count()).cast("bigint"))
+    listed = objects.filter(F.col("object_key").startswith(prefix))
+    total = F.coalesce(listed.agg(F.count(F.lit(1))).scalar(), F.lit(0))
+    return listed.select("object_key", "size_bytes", "last_modified", total.alias("total_objects"))
 
 
 def archive_listing_job(spark: SparkSession, base_dir: str, prefix: str = "raw-events/") -> DataFrame:
@@ -537,7 +550,7 @@ def archive_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     objects = tables.archive_objects(spark, base_dir)
     arch = objects.filter(validate.archive_event_keys(objects)).select(
         "bucket", "object_key", F.sha2("content", 256).alias("content"),  # a digest is enough to compare copies
-        F.regexp_extract(F.col("object_key"), r"/([^/]*)\.json$", 1).alias("event_id")).dropDuplicates(["bucket", "object_key"])
+        F.regexp_extract(F.col("object_key"), r"/([^/]*)\.json$", 1).alias("event_id"))
     g = arch.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("object_key")).alias("object_keys"),

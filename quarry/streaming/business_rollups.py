@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.rules import mean_half_up, score_hundredths
+from quarry.operators import rollups as partials
 from quarry.operators.dedup import first_per_key
 from quarry.plans import lenient
 from quarry.streaming import incremental as inc
@@ -59,18 +60,6 @@ def _add_maps(a: Column, b: Column) -> Column:
                           lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
 
 
-def company_partials(rows: DataFrame) -> DataFrame:
-    per_ctx = rows.groupBy("company_id", "business_context").agg(
-        F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("mx"),
-        F.sum(score_hundredths(F.col("data_quality_score"))).alias("s"),
-        F.count("data_quality_score").alias("c"))
-    return per_ctx.groupBy("company_id").agg(
-        F.sum("n").alias("n"), F.max("mx").alias("mx"), F.sum("s").alias("s"), F.sum("c").alias("c"),
-        F.map_from_entries(F.filter(
-            F.collect_list(F.struct(F.col("business_context").alias("k"), F.col("n").alias("v"))),
-            lambda e: e["k"].isNotNull())).alias("ctx"))
-
-
 def type_partials(rows: DataFrame) -> DataFrame:
     return rows.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("n"),
@@ -93,7 +82,7 @@ def rollups(stored: DataFrame) -> list[inc.Rollup]:
         return _with_position(stored, True)
 
     return [
-        inc.Rollup("company_analytics", ["company_id"], lambda r: r, company_partials,
+        inc.Rollup("company_analytics", ["company_id"], lambda r: r, partials.company_partials,
                    combine={"n": _sum, "mx": F.greatest, "s": _sum, "c": _sum, "ctx": _add_maps}, seed=seed),
         inc.Rollup("event_type_summary", ["event_type"], lambda r: r, type_partials,
                    combine={"n": _sum, "s": _sum, "c": _sum, "last": F.greatest}, seed=seed),
@@ -168,10 +157,7 @@ def run(objects_stream: DataFrame, out_dir: str, stored: DataFrame) -> None:
 
 def company_analytics_table(spark: SparkSession, out_dir: str) -> DataFrame:
     p = inc.read_rollup(spark, os.path.join(out_dir, "company_analytics"), ["company_id"])
-    return p.select(
-        "company_id", F.col("n").alias("total_events"), F.col("mx").alias("last_event_timestamp"),
-        mean_half_up(F.col("s"), F.col("c")).alias("avg_data_quality"),
-        F.coalesce(F.col("ctx"), F.create_map().cast("map<string,bigint>")).alias("business_contexts"))
+    return partials.finish_company(p)
 
 
 def event_type_summary_table(spark: SparkSession, out_dir: str) -> DataFrame:

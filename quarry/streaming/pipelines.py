@@ -199,16 +199,21 @@ def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str, gold_start: DataFr
     silver_q = (silver_updates(raw_stream).writeStream.outputMode("update")
                 .option("checkpointLocation", os.path.join(ck, "silver"))
                 .foreachBatch(_silver_batch(out_dir, gold_start)).trigger(availableNow=True).start())
-    rejects = validate.dead_letters(strict.routed(raw_stream)).withColumn("created_at", F.current_timestamp())
     # The two queries share no state, so they run side by side.
-    rejects_q = (rejects.writeStream.outputMode("append")
-                 .option("checkpointLocation", os.path.join(ck, "dead_letters"))
-                 .foreachBatch(_batch_writer(paths["dead_letters"])).trigger(availableNow=True).start())
+    rejects_q = start_dead_letters(raw_stream, out_dir)
     silver_q.awaitTermination()
     rejects_q.awaitTermination()
     return paths
 
 
+def start_dead_letters(raw_stream: DataFrame, out_dir: str):
+    """Start the query that writes rejects to ``dead_letters``; it needs no state."""
+    rejects = validate.dead_letters(strict.routed(raw_stream)).withColumn("created_at", F.current_timestamp())
+    return (rejects.writeStream.outputMode("append")
+            .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "dead_letters"))
+            .foreachBatch(_batch_writer(os.path.join(out_dir, "dead_letters"))).trigger(availableNow=True).start())
+
+
 def silver_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return compact_silver(read_batches(spark, os.path.join(out_dir, "silver")).drop("batch_id"))
 
@@ -322,7 +327,7 @@ def stream_bronze_to_silver_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stream_dead_letters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _work(spark, "dead_letters")
-    run_bronze_to_silver(_stream_of(spark, base_dir), out)
+    start_dead_letters(_stream_of(spark, base_dir), out).awaitTermination()
     return dead_letter_rows(spark, out)
 
 

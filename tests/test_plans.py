@@ -4,6 +4,8 @@ import importlib
 
 import pytest
 
+from quarry.plans import ingest, lenient, publish, reports
+
 MODULES = ("quarry.plans.strict", "quarry.plans.lenient", "quarry.plans.ingest", "quarry.plans.gold",
            "quarry.plans.reports", "quarry.plans.publish")
 
@@ -37,9 +39,33 @@ def test_one_parse_per_message_before_filters(spark, small):
 
 
 def test_lookup_predicates_reach_the_scan(spark, small):
-    from quarry.plans import reports
-
     plan = _plan(reports.company_time_range_scan_job(spark, small))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull(company_id), IsNotNull(timestamp), EqualTo(company_id" in scan
     assert "ReadSchema: struct<event_id:string,event_type:string,user_id:string,company_id:string," in scan
+
+
+@pytest.mark.parametrize("job, scans, parses", [
+    (publish.topic_sink_job, 1, 1),
+    (ingest.events_ingest_job, 1, 1),
+    (reports.jsonl_source_job, 2, 1),
+    (lenient.incremental_rollups_job, 3, 1),
+    (lenient.company_analytics_refreshed_job, 2, 1),
+])
+def test_each_job_decodes_its_input_once(spark, small, job, scans, parses):
+    df = job(spark, small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("CollectMetrics")) == (scans, parses)
+
+
+def test_committed_offsets_reach_the_scan(spark, small):
+    df = reports.resume_from_committed_offsets_job(spark, small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(kaf" in plan.split("PushedFilters")[1] and "Join" not in plan
+
+
+def test_heavy_hitters_share_their_counts_with_the_total(spark, small):
+    df = reports.heavy_hitter_companies_job(spark, small)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
