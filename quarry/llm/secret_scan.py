@@ -37,7 +37,7 @@ ASSIGNED_LEAST = 6
 # Weak parts: what they are part of, and where the part itself stands in the match.
 WEAK = {
     "identifier": re.compile(r"(?ai:\b(?:client|account|access_?key|user)_?(?:id|name)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9@._-]{4,}))"),
-    "key": re.compile(r"(?<![A-Za-z0-9+/_=-])((?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[0-9])[A-Za-z0-9+/]{32,128})(?![A-Za-z0-9+/_-])"),
+    "key": re.compile(r"(?<![A-Za-z0-9+/_-])((?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[0-9])[A-Za-z0-9+/]{32,}+)(?![A-Za-z0-9+/_-])"),
     "endpoint": re.compile(r"(?ai:\b(?:https?|jdbc:[a-z]+|postgres|mysql|redis|amqp|mongodb)://([A-Za-z0-9.-]+(?::[0-9]+)?))"),
 }
 KINDS = [*STRONG, *WEAK]

@@ -64,6 +64,15 @@ def test_secrets_strong_and_linked(spark, nothing):
     assert secret_scan.scan_secrets(nothing).collect() == []
 
 
+def test_secrets_in_settings_without_spaces():
+    # All credentials here are made up for the test.
+    kinds = lambda text: [(kind, text[start:end]) for start, kind, end, _ in secret_scan.find_secrets(text)]
+    access, secret, long_key = "AKIA" + "Z" * 16, "aB3/" * 10, "xY7+" * 35
+    assert kinds(f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={secret}\n") == [("access", access), ("key", secret)]
+    found = kinds(f"AccountName=store1;AccountKey={long_key}==;BlobEndpoint=https://store1.example.com/")
+    assert found == [("identifier", "store1"), ("key", long_key), ("endpoint", "store1.example.com")]
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5] * 700, sorted(random.Random(1).choices(range(10**12), k=900))])
 def test_elias_fano_round_trip(values):
     coded = elias_fano.Sequence(elias_fano.encode(np.array(values, np.uint64)))
