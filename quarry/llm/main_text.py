@@ -28,7 +28,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.I | re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")  # name and value
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -144,7 +144,12 @@ def cut_blocks(html: str) -> list[Block]:
 
 
 def _marked(attributes: str) -> bool:
-    return any(a[4] or MARKED.search(a[1] or a[2] or a[3]) for a in ATTRIBUTE.findall(attributes)) if attributes.strip() else False
+    """Whether an element is hidden, or its class, id or role is that of boilerplate."""
+    for name, *value in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name in ("class", "id", "role") and MARKED.search("".join(value)):
+            return True
+    return False
 
 
 def first_label(block: Block, has_article: bool) -> str:

@@ -114,6 +114,15 @@ def test_main_text_rules():
     assert main_text.page_blocks("") == [] and main_text.page_blocks("<p") == []
 
 
+def test_only_the_hidden_attribute_hides():
+    prose = "It was the end of the story and they were all in the house with the dog for the rest of the day."
+    label = lambda attributes: main_text.page_blocks(f"<div {attributes}><p>{prose}</p></div>")[0][1]
+    for shown in ('style="overflow:hidden"', 'aria-hidden="false"', 'title="The hidden lake"', "data-x='a hidden b' id=story", 'alt="id=footer"'):
+        assert label(shown) == main_text.GOOD, shown
+    for gone in ("hidden", 'HIDDEN=""', 'class="a" hidden', "title='x' id = footer", "role=navigation"):
+        assert label(gone) == main_text.BAD, gone
+
+
 def test_exact_duplicates(docs, nothing):
     groups = collections.defaultdict(list)
     texts = by_id()
