@@ -5,7 +5,8 @@ it can: blocks of menus, forms, adverts, comments and the like are boilerplate
 by their place; of the others, link-dense ones are boilerplate, and long ones
 are text if they have the stop words of running prose.  Short blocks stay
 undecided.  In the second pass they take the label of the nearest decided
-blocks on both sides.
+blocks on both sides.  Stop words only count on pages in a language that the
+list has; elsewhere length and links decide.
 
 A page that marks its article keeps to it: blocks outside are boilerplate, and
 blocks inside need no stop words and are text where nothing speaks against it.
@@ -91,7 +92,8 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     """Blocks of a page with their labels."""
     blocks = cut_blocks(html)
     has_article = any(b.in_article and not b.aside for b in blocks)
-    labels = [first_label(b, has_article) for b in blocks]
+    by_words = not has_article and stop_words_fit(blocks)
+    labels = [first_label(b, has_article, by_words) for b in blocks]
     return list(zip([b.text for b in blocks], settle(blocks, labels, has_article)))
 
 
@@ -152,7 +154,18 @@ def _marked(attributes: str) -> bool:
     return False
 
 
-def first_label(block: Block, has_article: bool) -> str:
+def stop_words_fit(blocks: list[Block]) -> bool:
+    """Whether at least half of the page's long blocks, by length, are prose in a language of the stop words."""
+    long = [b for b in blocks if not b.aside and len(b.text) >= LONG_BLOCK and b.linked <= LINK_SHARE * len(b.text)]
+    return 2 * sum(len(b.text) for b in long if has_stop_words(b.text)) >= sum(len(b.text) for b in long)
+
+
+def has_stop_words(text: str) -> bool:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+
+
+def first_label(block: Block, has_article: bool, by_words: bool) -> str:
     """What a block's place, links, length and stop words say."""
     if block.aside or has_article and not block.in_article:
         return BAD
@@ -161,10 +174,7 @@ def first_label(block: Block, has_article: bool) -> str:
         return BAD if size >= LONG_BLOCK or not has_article else SHORT
     if size < LONG_BLOCK:
         return SHORT
-    if has_article:
-        return GOOD
-    words = block.text.lower().split()
-    return GOOD if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else BAD
+    return GOOD if not by_words or has_stop_words(block.text) else BAD
 
 
 def settle(blocks: list[Block], labels: list[str], has_article: bool) -> list[str]:

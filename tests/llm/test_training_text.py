@@ -123,6 +123,20 @@ def test_only_the_hidden_attribute_hides():
         assert label(gone) == main_text.BAD, gone
 
 
+def test_main_text_in_languages_without_stop_words():
+    pages = {
+        "pl": "Wczoraj wieczorem mieszkańcy miasta spotkali się przy rzece, żeby wspólnie posadzić drzewa wzdłuż nowej ścieżki.",
+        "ru": "Вчера вечером жители города встретились у реки, чтобы вместе посадить деревья вдоль новой дорожки для прогулок.",
+        "zh": "昨天晚上，城里的居民在河边集合，一起沿着新修的小路种树。" * 4,
+    }
+    for language, prose in pages.items():
+        page = f"<ul><li><a href=x>{prose}</a></ul><h2>1</h2><p>{prose}</p><p>2</p><p>{prose}</p><div class=footer>{prose}</div>"
+        assert [b for b, label in main_text.page_blocks(page) if label == main_text.GOOD] == ["1", prose, "2", prose], language
+    prose = "It was the end of the story and they were all in the house with the dog for the rest of the day."
+    words = "garden house stone paper light water street tree river bridge window table chair"
+    assert [label for _, label in main_text.page_blocks(f"<p>{prose}<p>{words}")] == [main_text.GOOD, main_text.BAD]
+
+
 def test_exact_duplicates(docs, nothing):
     groups = collections.defaultdict(list)
     texts = by_id()
