@@ -70,16 +70,22 @@ def mix_sources(
                        taken.cast("bigint").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` as often as the mix takes them: ``taken / size``, rounded to whole documents.
+def mixed_documents(
+    docs: DataFrame, mixed: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", seed: int = 42,
+) -> DataFrame:
+    """Rows of ``docs`` in whole copies, as many of each source as its target in the mix asks for.
 
-    ``mixed`` is the result of ``mix_sources`` for ``docs``.  Documents that are
-    taken less than half are left out; those without words or an id are, too.
+    ``mixed`` is the result of ``mix_sources`` for ``docs``.  A source's rate is
+    its target for each of its words.  Every document has the whole part of the
+    rate as copies, and one more where a seeded hash of it falls below the rest,
+    so long and short documents stay alike.  Those without words are left out.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    often = mixed.where("size > 0 and taken > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    rows = docs.join(often, docs[id_col] == often["_id"])
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    rates = mixed.where("source_size > 0").groupBy(F.col(source_col).alias("_source")).agg(
+        F.max(F.col("target") / F.col("source_size")).alias("_rate"))
+    rows = docs.where(docs[text_col].rlike(WORD)).join(F.broadcast(rates), docs[source_col].eqNullSafe(F.col("_source")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), F.lit(1 << 30)) / (1 << 30)
+    copies = (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*(docs[c] for c in docs.columns))
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: int) -> list[float]:

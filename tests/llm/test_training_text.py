@@ -306,6 +306,21 @@ def test_mix_meets_targets(docs, nothing):
     assert apportion.mix_sources(nothing, (1,)).collect() == []
 
 
+def test_mixed_documents_meet_targets_whatever_their_length(spark):
+    rng = random.Random(8)
+    rows = [(i if i % 50 else None, " ".join(["word"] * rng.choice((20, 400, 900))), ("a", "b", "c", None)[i % 10 % 4]) for i in range(6000)]
+    table = spark.createDataFrame([*rows, (-1, " ", "a"), (-2, None, "b")], "doc_id bigint, text string, source string")
+    mixed = apportion.mix_sources(table, (5, 2, 1, 3))
+    words = F.size(F.split("text", " "))
+    found = {(r.source, r.long): r.words for r in apportion.mixed_documents(table, mixed).groupBy("source", (words > 256).alias("long"))
+             .agg(F.sum(words).alias("words")).collect()}
+    for r in mixed.select("source", "target", "source_size").distinct().collect():
+        assert abs(found[r.source, True] + found[r.source, False] - r.target) < 0.1 * r.target
+        for long in (True, False):
+            own = sum(len(t.split()) for _, t, s in rows if s == r.source and (len(t.split()) > 256) == long)
+            assert abs(found[r.source, long] / own - r.target / r.source_size) < 0.1 * r.target / r.source_size
+
+
 def test_pipeline_stages(spark, data_dir):
     import corpus_pipeline
 
