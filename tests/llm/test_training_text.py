@@ -321,6 +321,21 @@ def test_mixed_documents_meet_targets_whatever_their_length(spark):
             assert abs(found[r.source, long] / own - r.target / r.source_size) < 0.1 * r.target / r.source_size
 
 
+def test_repeated_and_missing_ids_in_the_pipeline(spark, data_dir):
+    import corpus_pipeline
+
+    folder = os.path.join(data_dir, "sf0.001")
+    item = next(r.text for r in spark.read.parquet(os.path.join(folder, "benchmark.parquet")).collect() if len((r.text or "").split()) > 12)
+    calm = [" ".join(random.Random(i).choices("tree house water stone light paper garden street".split(), k=80)) for i in range(4)]
+    rows = [(1, calm[0]), (1, calm[0]), (None, calm[0]), (2, f"{calm[1]} {item}"), (2, f"{item} {calm[2]}"), (None, f"{calm[3]} {item}"),
+            (None, f"{calm[3]} {item}")]
+    table = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, folder)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted({*rows} - {(None, calm[0])}, key=repr)
+    left = corpus_pipeline.cut_benchmark_passages(spark, kept, folder).collect()
+    assert sorted((r.doc_id or 0, r.text.strip(" .?!\n")) for r in left) == [(0, calm[3]), (1, calm[0]), (2, calm[1]), (2, calm[2])]
+
+
 def test_pipeline_stages(spark, data_dir):
     import corpus_pipeline
 
