@@ -7,14 +7,20 @@ whose gram occurs again.  Passages are brought together by gram and aligned at
 it; a column-wise suffix sort of the collection then gives the common prefixes,
 and with them every string that occurs twice.  Grams only bring passages
 together: what counts as equal is decided on the bytes.
+
+A gram may stand in very many different passages, as a common short line does.
+Its strings are then compared one by one, by a digest of the whole string, so
+that only equal ones meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +30,12 @@ from quarry.llm.common import stored, text_slices
 GRAM = 32
 PIECE = 1 << 21  # bytes hashed at a time
 COLLECTION = 1 << 15  # passages sorted together, about
+DIGEST = 16  # bytes; passages are longer
+STRINGS = 1 << 18  # strings digested at a time
 PASSAGE = ["deal", "gram", "row", "first", "end", "left", "passage"]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, crowd: int = COLLECTION) -> DataFrame:
     """Cut every byte under a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Texts are UTF-8 bytes; a null text is empty.  Returns one row for each input
@@ -35,6 +43,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     to ``end``, exclusive) and ``kept`` (the bytes that are left, in order; a cut
     may fall inside a character).  All occurrences go, the first one too.
     Repeated rows repeat each other's strings.  ``length`` is ``2 * GRAM`` or more.
+    Strings of a gram that occurs more than ``crowd`` times are compared one by one.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
@@ -43,11 +52,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     anchors = rows.select("row", "text").mapInArrow(lambda b: _anchor_rows(b, length), "gram bigint, row bigint, place bigint")
     # Written first, so that both sides of the join are shuffled for it and Spark can split a very common gram.
-    again = stored(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    shared = anchors.join(again, "gram").groupBy("row").agg(F.collect_list(F.struct("place", "gram")).alias("anchors"))
+    again = stored(anchors.groupBy("gram").count().where("count > 1"), "repeated-grams")
+    # One for every ``crowd`` anchors at most.
+    crowded = np.array([r.gram for r in again.where(F.col("count") > crowd).select("gram").collect()], np.int64)
+    shared = anchors.join(again.select("gram"), "gram").groupBy("row").agg(F.collect_list(F.struct("place", "gram")).alias("anchors"))
     # Both joins with the texts take the same columns, so that Spark shuffles the texts once.
     passages = rows.join(shared, "row").select("id", "row", "text", "anchors").mapInArrow(
-        lambda b: _passages(b, length), "deal bigint, gram bigint, row bigint, first bigint, end bigint, left int, passage binary")
+        lambda b: _passages(b, length, crowded), "deal bigint, gram bigint, row bigint, first bigint, end bigint, left int, passage binary")
     repeats = passages.repartition("deal").sortWithinPartitions("gram").mapInArrow(
         lambda b: _repeats(b, length), "row bigint, start bigint, end bigint")
     cuts = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
@@ -100,7 +111,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["gram", "row", "place"])
 
 
-def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The bytes under the strings of each shared anchor; ``left``: how far the anchor lies from their start.
 
     Copies are combined before the shuffle.  Where a slice of documents has a
@@ -117,6 +128,10 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         doc = np.repeat(np.arange(len(count)), count)
         rows = batch.column("row").to_numpy()[doc]
         texts = [t.as_buffer().to_pybytes() for t in batch.column("text")]
+        apart = np.isin(grams, crowded)
+        if apart.any():
+            yield from _strings(texts, doc[apart], rows[apart], first[apart], end[apart], length)
+            doc, grams, rows, first, end, left = (c[~apart] for c in (doc, grams, rows, first, end, left))
         coded = pa.array([texts[d][a:b] for d, a, b in zip(doc.tolist(), first.tolist(), end.tolist())], pa.binary()).dictionary_encode()
         code = coded.indices.to_numpy()
         settled = np.bincount(code, minlength=len(coded.dictionary))[code] > 1
@@ -124,9 +139,36 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         columns = [grams[one], grams[one], rows[one], first[one], end[one], left[one].astype(np.int32)]
         columns = [pa.array(c, mask=settled[one] if i == 2 else None) for i, c in enumerate(columns)]
         yield pa.RecordBatch.from_arrays([*columns, coded.dictionary.take(pa.array(code[one]))], names=PASSAGE)
-        rest = [pa.array(c[settled]) for c in (rows + first, rows, first, end)]
-        none = lambda kind: pa.nulls(int(settled.sum()), kind)
-        yield pa.RecordBatch.from_arrays([rest[0], none(pa.int64()), *rest[1:], none(pa.int32()), none(pa.binary())], names=PASSAGE)
+        yield _settled(rows[settled], first[settled], end[settled])
+
+
+def _settled(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    none = lambda kind: pa.nulls(len(rows), kind)
+    return pa.RecordBatch.from_arrays([pa.array(rows + first), none(pa.int64()), pa.array(rows), pa.array(first), pa.array(end),
+                                       none(pa.int32()), none(pa.binary())], names=PASSAGE)
+
+
+def _strings(texts: list[bytes], doc: np.ndarray, rows: np.ndarray, first: np.ndarray, end: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """The single strings of passages, each with a digest as its passage and gram; copies are combined like those of passages."""
+    step = max(1, STRINGS // length)
+    for at in range(0, len(doc), step):
+        part = slice(at, at + step)
+        count = end[part] - first[part] - length + 1
+        start = np.repeat(first[part] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        text, row = np.repeat(doc[part], count), np.repeat(rows[part], count)
+        coded = pa.array([blake2b(texts[d][a:a + length], digest_size=DIGEST).digest() for d, a in zip(text.tolist(), start.tolist())],
+                         pa.binary()).dictionary_encode()
+        code = coded.indices.to_numpy()
+        settled = np.bincount(code)[code] > 1
+        one = np.unique(code, return_index=True)[1]
+        gram = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.int64)[::DIGEST // 8]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(gram), pa.array(gram), pa.array(row[one], mask=settled[one]), pa.array(start[one]), pa.array(start[one] + length),
+             pa.array(np.zeros(len(one), np.int32)), coded.dictionary], names=PASSAGE)
+        text, row, start = text[settled], row[settled], start[settled]
+        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))  # strings side by side are one stretch
+        last = np.append(new[1:], len(start))[: len(new)] - 1
+        yield _settled(row[new], start[new], start[last] + length)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -148,6 +190,13 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 
 def _repeats_of(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    single = pc.equal(pc.binary_length(passages["passage"]), DIGEST)
+    if pc.any(single).as_py():
+        strings = passages.filter(single).combine_chunks()
+        code = strings["passage"].combine_chunks().dictionary_encode().indices.to_numpy()
+        found = strings.filter(pa.array(np.bincount(code)[code] > 1)).select(["row", "first", "end"]).rename_columns(["row", "start", "end"])
+        yield from found.filter(found["row"].is_valid()).to_batches()
+        passages = passages.filter(pc.invert(single))
     if not passages.num_rows:
         return
     passages = passages.combine_chunks()

@@ -9,6 +9,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,6 +270,29 @@ def test_repeated_strings(docs, nothing):
     assert repeats.remove_repeats(nothing).collect() == []
 
 
+def test_repeated_strings_of_crowded_grams(docs):
+    plain = lambda found: sorted((r.doc_id, r.n_bytes, r.spans, bytes(r.kept)) for r in found.collect())
+    assert plain(repeats.remove_repeats(docs, crowd=1)) == plain(repeats.remove_repeats(docs))
+
+
+def test_contexts_of_a_common_line_are_dealt_apart():
+    rng = random.Random(3)
+    noise = lambda: bytes(rng.choices(range(97, 123), k=300))
+    texts = [noise() + b"All rights reserved. " * 9 + noise() for _ in range(60)]
+    anchors = []
+    for text in texts:
+        found = zip(*(c.tolist() for c in repeats.anchors_of(np.frombuffer(text, np.uint8), 200)))
+        anchors.append([{"place": place << 20 | place - first << 10 | place - last, "gram": gram} for gram, place, first, last in found])
+    count = collections.Counter(a["gram"] for row in anchors for a in row)
+    assert max(count.values()) > 20
+    common = [gram for gram, n in count.items() if n > 1]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(60)), pa.array(texts, pa.binary()), pa.array(anchors, pa.list_(pa.struct([("place", pa.int64()), ("gram", pa.int64())])))],
+        names=["row", "text", "anchors"])
+    dealt = collections.Counter(d for b in repeats._passages(iter([batch]), 200, np.array(common)) for d in b.column("deal").to_pylist())
+    assert max(dealt.values()) <= 2
+
+
 def test_language_held_out_accuracy(spark, data_dir, nothing):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     found = queries.language_query(spark, os.path.join(data_dir, "sf0.01")).join(table.select("doc_id", "lang"), "doc_id").collect()
