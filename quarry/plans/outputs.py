@@ -28,7 +28,7 @@ def output_retention_job(spark: SparkSession, base_dir: str, as_of: dt.datetime
     """
     path = work_dir(spark, "output_topics")
     messages = tables.output_topics(spark, base_dir).withColumn("day", F.to_date("kafka_ts"))
-    messages.repartition("topic", "day").write.partitionBy("topic", "day").parquet(path)
+    messages.hint("rebalance", "topic", "day").write.partitionBy("topic", "day").parquet(path)
     first_day = (as_of - OUTPUT_RETENTION).date()
     live = spark.read.parquet(path).where(~F.col("topic").isin(*OUTPUT_TOPICS) | (F.col("day") >= F.lit(first_day)))
     return live.where(is_retained(as_of)).select("topic", "kafka_partition", "kafka_offset", "kafka_ts")
