@@ -41,17 +41,18 @@ class SeverityModel:
 
 def fit_severity(
     docs: DataFrame, labels: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-    sample_rows: int = 20_000, features: int = 4096, least_share: float = 0.01, least_rows: int = 5, grades: int = 3,
+    sample_rows: int = 20_000, features: int = 1 << 14, least_texts: int = 2, grades: int = 3,
 ) -> SeverityModel:
     """Fit the model on the labelled rows.
 
     Labels only say whether a text is toxic; toxic texts are graded 1 to
     ``grades`` by the share of their words that are features, in equal parts.
     The sample is bounded: about ``sample_rows`` labelled rows, those with the
-    lowest hash of their id.  A feature stands in ``least_rows`` toxic texts and
-    ``least_share`` of them at least, so words of one much-copied text do not
-    count as toxic.  Rows without a text or label are left out.  With
-    no toxic row the model has no features and rejects nothing.
+    lowest hash of their id.  A feature stands in ``least_texts`` different
+    toxic texts at least, so words of one much-copied text do not count as
+    toxic, but those of a language with few toxic texts do.  Rows without a text
+    or label are left out.  With no toxic row the model has no features and
+    rejects nothing.
     """
     known = labels.where(labels[toxic_col].isNotNull()).select(labels[id_col].alias("id"), (labels[toxic_col] > 0).alias("toxic"))
     total = known.count()
@@ -60,13 +61,14 @@ def fit_severity(
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("text is not null")
     sample = stored(rows.join(F.broadcast(drawn), "id").select("toxic", "text"), "severity-sample")
 
-    words = sample.mapInArrow(_feature_rows, "toxic boolean, feature string, n bigint")
+    texts = sample.distinct()
+    words = texts.mapInArrow(_feature_rows, "toxic boolean, feature string, n bigint")
     counts = words.groupBy("feature").agg(F.sum(F.when(F.col("toxic"), F.col("n"))).alias("toxic"),
                                           F.sum(F.when(~F.col("toxic"), F.col("n"))).alias("clean"))
-    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     bad, good = sizes.get(True, 0), sizes.get(False, 0)
     odds = _log_odds(F.coalesce("toxic", F.lit(0)), F.coalesce("clean", F.lit(0)), bad, good)
-    chosen = (counts.where(F.col("toxic") >= max(least_rows, least_share * bad)).withColumn("odds", odds).where("odds > 4")
+    chosen = (counts.where(F.col("toxic") >= least_texts).withColumn("odds", odds).where("odds > 3")
               .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature").limit(features).select("feature").collect())
     names = sorted(r.feature for r in chosen)
     if not names:
@@ -205,8 +207,11 @@ def _features(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
     return rows.mapInArrow(find, f"{kept}, density double, hits array<bigint>")
 
 
-def _fit(at, columns, density, grade, width, grades, steps: int = 800, rate: float = 0.05, ridge: float = 1e-4):
-    """Weights (the last one for the density) and ascending thresholds by gradient descent on the likelihood."""
+def _fit(at, columns, density, grade, width, grades, steps: int = 800, rate: float = 0.05, ridge: float = 0.3):
+    """Weights (the last one for the density) and ascending thresholds by gradient descent on the likelihood.
+
+    ``ridge`` counts against the rows of a feature, so rare ones get small weights.
+    """
     n = len(grade)
     beta, cuts = np.zeros(width + 1), np.concatenate([[0.5], np.full(grades - 1, 0.0)])  # first threshold, logs of the gaps
     moments = [np.zeros(width + 1 + grades), np.zeros(width + 1 + grades)]
@@ -219,7 +224,7 @@ def _fit(at, columns, density, grade, width, grades, steps: int = 800, rate: flo
         slope = p * (1 - p)
         own = np.maximum(p[np.arange(n), grade] - p[np.arange(n), grade + 1], 1e-12)
         to_score = -(slope[np.arange(n), grade] - slope[np.arange(n), grade + 1]) / own / n
-        g_beta = np.concatenate([np.bincount(columns, to_score[at], width), [to_score @ density]]) + ridge * beta
+        g_beta = np.concatenate([np.bincount(columns, to_score[at], width), [to_score @ density]]) + ridge / n * beta
         low, high = slope[np.arange(n), grade] / own / n, -slope[np.arange(n), grade + 1] / own / n
         g_cut = np.bincount(grade, low, grades + 1)[1:] + np.bincount(grade, high, grades + 1)[:-1]
         tail = np.cumsum(g_cut[::-1])[::-1]

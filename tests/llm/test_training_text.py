@@ -249,6 +249,26 @@ def test_severity_on_held_out_texts(spark, docs, nothing):
     assert severity.grade_texts(docs, empty).where("rejected").count() == 0
 
 
+def test_severity_in_a_language_with_few_toxic_texts(spark):
+    rng = random.Random(4)
+    calm = {"a": ["tree", "house", "water", "stone", "light", "paper"], "b": ["drevo", "hisha", "vodar", "kamen", "luchek", "papir"]}
+    rude = {"a": ["grolvish", "snarp"], "b": ["zhmukol", "prdavec"]}  # made-up insults
+    rows = []
+    for i in range(3000):
+        language, toxic = ("b", i % 20 == 1) if i % 10 == 1 and i < 100 or i >= 2900 else ("a", i % 4 == 0)
+        words = rng.choices(calm[language], k=40)
+        words[:6 * toxic] = rng.choices(rude[language], k=6 * toxic)
+        rows.append((i, " ".join(words), int(toxic), language))
+    rows += [(3000 + i, "lantern " + rows[0][1], 1, "a") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, lang string")
+    held_out = F.col("doc_id").between(2800, 2999)
+    model = severity.fit_severity(table, table.where(~held_out).select("doc_id", "toxic"))
+    assert "lantern" not in model.weights
+    found = {r.doc_id: r.rejected for r in severity.grade_texts(table.where(held_out), model).collect()}
+    for language in ("a", "b"):
+        assert all(found[i] == bool(toxic) for i, _, toxic, own in rows[2800:3000] if own == language), language
+
+
 def test_column_sort_order_and_common_prefixes():
     table = np.random.default_rng(4).integers(97, 99, (12, 30)).astype(np.uint8)
     for column, order, common in column_sort.suffix_columns(table):
