@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    apportion, block_naming, decontaminate, main_text, repeats, secret_scan, severity, token_files, vantage_trees, zstd_language,
+    apportion, block_naming, decontaminate, lexical_search, main_text, merkle_manifest, quality_rules, repeats, secret_scan, severity,
+    token_files, vantage_trees, zstd_language,
 )
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -101,3 +102,32 @@ def main_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks = F.transform(F.filter("blocks", lambda b: b["label"] == main_text.GOOD), lambda b: b["text"])
     text = F.array_join(blocks, "\n\n")
     return found.select("page_id", "url", text.alias("text"), F.char_length(text).cast("bigint").alias("n_chars"))
+
+
+def search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+TOO_REPETITIVE = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
+
+
+def quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document, and whether it passes all quality rules."""
+    failed = F.expr(TOO_REPETITIVE)
+    rows = quality_rules.judged(read_table(spark, tables_dir, "documents"), exempt=TOO_REPETITIVE)
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                       (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
+
+
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, held against a copy in which some rows' lengths are wrong."""
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = [F.col(c) + altered.cast("int") if c == "n_chars" else F.col(c) for c in MANIFEST_FIELDS]
+    found = merkle_manifest.merkle_manifest(docs, MANIFEST_FIELDS, claimed)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
