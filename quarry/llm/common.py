@@ -25,7 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into row slices of bounded text volume (one row at least)."""
+    """Cut Arrow batches into row slices of bounded text volume (one row at least).
+
+    After the last one, Arrow's free memory goes back to the system: Python
+    workers stay alive between tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,6 +42,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int
                 stop += 1
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_offsets(column: pa.Array):

@@ -18,9 +18,11 @@ repeated task leaves no partial or double segment, on any store.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ HEAD = struct.Struct(">4sBQQQQqQQ")
 # Ids of one segment, about; a longer document is still one segment.
 SEGMENT_TOKENS = 16 << 20
 # Words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20
 
 # A text is cut before each single space between two visible characters.  Byte-level splitting puts a space at the
 # start of a token, so these cuts never fall inside one.  Texts with other spacing are encoded in one piece.
@@ -158,60 +160,72 @@ def _encoder(path: str) -> Encoder:
 
 
 class Encoder:
-    """Encodes batches of texts, each distinct word once while it is remembered."""
+    """Encodes batches of texts, each distinct word once while it is remembered.
+
+    Remembered words are one Arrow array and their ids one flat array, a few dozen bytes a word.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker on each core
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
         splitter = self.tokenizer.pre_tokenizer
         self.by_word = (self.tokenizer.normalizer is None and isinstance(splitter, pre_tokenizers.ByteLevel)
                         and not splitter.add_prefix_space and splitter.use_regex)
-        self.known: dict[str, bytes] = {}
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([ODD_SPACING, *added])  # texts that are encoded in one piece
+        self.words, self.flat, self.lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end_id`` after each text, and the number of ids of each text."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, ODD_SPACING) if self.by_word else pa.array([True] * len(texts))
+        whole = pc.match_substring_regex(texts, self.whole) if self.by_word else pa.array([True] * len(texts))
         # A text that is not cut is one part; otherwise the first part lacks the space that the others begin with.
         parts = pc.split_pattern(texts, " ")
         sizes = np.diff(parts.offsets.to_numpy())
         if pc.any(whole).as_py():
             odd = whole.to_numpy(zero_copy_only=False)
-            pieces = pa.chunked_array([pa.array([text.as_py()]) if o else p.values for text, o, p in zip(texts, odd, parts)])
+            pieces = pa.chunked_array([pa.array([text.as_py()]) if o else p.values for text, o, p in zip(texts, odd, parts)]).combine_chunks()
             sizes = np.where(odd, 1, sizes)
         else:
             pieces = parts.flatten()
-        words = pieces.combine_chunks() if isinstance(pieces, pa.ChunkedArray) else pieces
         firsts = np.cumsum(sizes) - sizes
-        coded = words.dictionary_encode()
+        coded = pieces.dictionary_encode()
         index = coded.indices.to_numpy().astype(np.int64)
-        spaced = coded.dictionary.to_pylist()
         # First parts have no space before them, so they are words of their own.
         lead, lead_index = np.unique(index[firsts], return_inverse=True)
-        index[firsts] = len(spaced) + lead_index
-        flat, lengths = self._ids([" " + w for w in spaced] + [spaced[i] for i in lead], end_id)
-        return _gather(flat, lengths, index, firsts, sizes, end_id)
-
-    def _ids(self, words: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.known.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), 1 << 14):
-            some = new[start:start + (1 << 14)]
-            coded = self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
-            for i, ids in zip(some, coded):
-                found[i] = np.array(ids.ids, "<u4").tobytes()
-                if len(self.known) < KNOWN_WORDS and len(words[i]) < 64:
-                    self.known[words[i]] = found[i]
-        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
-
-
-def _gather(flat, lengths, index, firsts, sizes, end_id):
+        index[firsts] = len(coded.dictionary) + lead_index
+        words = pa.concat_arrays([pc.binary_join_element_wise("", coded.dictionary, " "), coded.dictionary.take(pa.array(lead))])
+        return _gather(*self._ids(words), index, firsts, sizes, end_id)
+
+    def _ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A flat array of ids, and where in it each word's begin and how many they are."""
+        place = pc.index_in(words, value_set=self.words)
+        new = pc.is_null(place).to_numpy(zero_copy_only=False)
+        at = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        if not new.any():
+            return self.flat, (np.cumsum(self.lengths) - self.lengths)[at], self.lengths[at]
+        at[new] = len(self.words) + np.arange(new.sum())
+        fresh, flat, lengths = words.filter(pa.array(new)), [], []
+        for start in range(0, len(fresh), 1 << 14):
+            coded = self.tokenizer.encode_batch_fast(fresh[start:start + (1 << 14)].to_pylist(), add_special_tokens=False)
+            ids = [c.ids for c in coded]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), "<u4", int(lengths[-1].sum())))
+        flat, lengths = np.concatenate(flat), np.concatenate(lengths)
+        all_flat, all_lengths = np.concatenate([self.flat, flat]), np.concatenate([self.lengths, lengths])
+        short = pc.less(pc.binary_length(fresh), 64).to_numpy(zero_copy_only=False)  # others hardly come again
+        if len(self.words) + short.sum() <= KNOWN_WORDS:
+            self.words = pa.concat_arrays([self.words, fresh.filter(pa.array(short))])
+            self.flat = np.concatenate([self.flat, flat[np.repeat(short, lengths)]])
+            self.lengths = np.concatenate([self.lengths, lengths[short]])
+        return all_flat, (np.cumsum(all_lengths) - all_lengths)[at], all_lengths[at]
+
+
+def _gather(flat, starts, lengths, index, firsts, sizes, end_id):
     """Ids of the words at ``index`` in order, ``end_id`` after the last word of each text."""
-    starts = np.cumsum(lengths) - lengths
     count = lengths[index]
     count[firsts + sizes - 1] += 1  # room for the end id
     ends = np.cumsum(count)
