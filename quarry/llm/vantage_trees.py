@@ -7,10 +7,13 @@ fingerprints within ``most_bits`` of each other have distances to any point
 that differ by no more, so a search enters the other side of a split only near
 its boundary.
 
-The tree's top, grown on a bounded sample, deals fingerprints into shards; one
-near a boundary also visits the shards beyond it.  In each shard the tree goes
-on down to small leaves, where distances are counted.  A shard reports a
-spanning set of its links, never all pairs of a group.
+Fingerprints first meet by equal parts: of ``most_bits + 1`` parts, two near
+fingerprints share one exactly, so each goes to as many shards however large
+the corpus is.  Where very many share a part, the top of a tree, grown on a
+sample of them, splits their shard; a fingerprint near a boundary also visits
+the shards beyond it.  In each shard the tree goes on down to small leaves,
+where distances are counted.  A shard reports a spanning set of its links,
+never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -19,9 +22,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored, text_slices
@@ -29,11 +31,12 @@ from quarry.llm.components import connected_components
 
 SEED = 42
 LEAF = 256
+SMALL = 16  # shards of so many fingerprints are compared side by side
 
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, most_bits: int = 3,
-    shard_rows: int = 1 << 15,
+    shard_rows: int = 1 << 18,
 ) -> DataFrame:
     """The near-duplicate component of every row.
 
@@ -147,32 +150,77 @@ def deal(tree: Node, points: np.ndarray, most_bits: int) -> tuple[np.ndarray, np
     return index[needed], leaf[needed], home[needed]
 
 
+def parts_of(fingerprint: Column, most_bits: int) -> Column:
+    """Keys of the ``most_bits + 1`` parts of a fingerprint, of which two near ones share at least one."""
+    edges = [64 * i // (most_bits + 1) for i in range(most_bits + 2)]
+    masks = [((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    return F.array(*(F.xxhash64(F.lit(i), fingerprint.bitwiseAND(F.lit(mask).cast("bigint"))) for i, mask in enumerate(signed)))
+
+
 def near_links(nodes: DataFrame, most_bits: int, shard_rows: int) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the distinct fingerprints of ``nodes`` within ``most_bits``, directly or by others."""
-    leaves = max(1, -(-nodes.count() // shard_rows))
-    share = min(1.0, 128 / shard_rows)  # points of the sample for each leaf, about 128
-    drawn = nodes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = np.sort(np.array([r[0] for r in drawn.select("fingerprint").collect()], np.int64)).view(np.uint64)
-    tree = grow_tree(sample, leaves)
+    keyed = nodes.select(F.explode(parts_of(F.col("fingerprint"), most_bits)).alias("part"), "fingerprint")
+    crowded = stored(keyed.groupBy("part").count().where(F.col("count") > shard_rows), "crowded-parts")
+    # For each shard of a crowded part, about 128 fingerprints.
+    drawn = keyed.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(min(1.0, 128 / shard_rows) * (1 << 30)))
+    samples = drawn.join(crowded, "part").groupBy("part", "count").agg(F.collect_set("fingerprint").alias("points")).collect()
+    trees = {r.part: grow_tree(np.sort(np.array(r.points, np.int64)).view(np.uint64), -(-r["count"] // shard_rows)) for r in samples}
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, split_parts = ["part", "leaf", "fingerprint", "home"], np.array(list(trees), np.int64)
         for batch in batches:
-            points = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
-            for start in range(0, len(points), 1 << 16):
-                some = points[start:start + (1 << 16)]
-                index, leaf, home = deal(tree, some, most_bits)
-                yield pa.RecordBatch.from_arrays([pa.array(leaf.astype(np.int32)), pa.array(some[index].view(np.int64)), pa.array(home)],
-                                                 names=["leaf", "fingerprint", "home"])
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["home", "fingerprint"], ascending=[False, True])
-        points, at_home = shard["fingerprint"].to_numpy(np.int64).view(np.uint64), int(shard["home"].sum())
-        root = spanning_links(points, at_home, most_bits)
+            part, points = (batch.column(c).to_numpy() for c in ("part", "fingerprint"))
+            whole = ~np.isin(part, split_parts)
+            rows = [part[whole], np.zeros(whole.sum(), np.int32), points[whole], np.ones(whole.sum(), bool)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows], names=names)
+            for one in np.unique(part[~whole]):
+                some = points[part == one]
+                index, leaf, home = deal(trees[one], some.view(np.uint64), most_bits)
+                rows = [np.full(len(index), one), leaf.astype(np.int32), some[index], home]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows], names=names)
+
+    dealt = keyed.mapInArrow(spread, "part bigint, leaf int, fingerprint bigint, home boolean")
+    shards = dealt.repartition("part", "leaf").sortWithinPartitions("part", "leaf", F.desc("home"), "fingerprint")
+    return shards.mapInArrow(lambda batches: _links(batches, most_bits), "a bigint, b bigint")
+
+
+def _links(batches: Iterator[pa.RecordBatch], most_bits: int) -> Iterator[pa.RecordBatch]:
+    """Links of whole shards, many small ones at a time."""
+    held: list[pa.RecordBatch] = []
+
+    def found(rows: pa.Table) -> pa.RecordBatch:
+        points, home = rows["fingerprint"].to_numpy().view(np.uint64), rows["home"].to_numpy()
+        bounds = np.append(_shard_starts(rows), len(points))
+        size = np.diff(bounds)
+        parent, shard = np.arange(len(points)), np.repeat(np.arange(len(size)), size)
+        small = size <= SMALL
+        for apart in range(1, int(size[small].max(initial=1))):
+            one = np.flatnonzero((shard[apart:] == shard[:-apart]) & small[shard[apart:]])
+            one = one[np.bitwise_count(points[one] ^ points[one + apart]) <= most_bits]
+            unite(parent, one, one + apart)
+        for k in np.flatnonzero(~small):
+            part = slice(bounds[k], bounds[k + 1])
+            parent[part] = bounds[k] + spanning_links(points[part], int(home[part].sum()), most_bits)
+        root = find(parent, np.arange(len(points)))
         linked = root != np.arange(len(points))
-        return pd.DataFrame({"a": points[linked].view(np.int64), "b": points[root[linked]].view(np.int64)})
-
-    dealt = nodes.select("fingerprint").mapInArrow(spread, "leaf int, fingerprint bigint, home boolean")
-    return dealt.groupBy("leaf").applyInPandas(search, "a bigint, b bigint")
+        return pa.RecordBatch.from_arrays([pa.array(points[linked].view(np.int64)), pa.array(points[root[linked]].view(np.int64))], names=["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= 1 << 16:
+            rows = pa.Table.from_batches(held)
+            last = int(_shard_starts(rows)[-1])  # the last shard may go on in the next batch
+            if last:
+                yield found(rows.slice(0, last))
+                held = rows.slice(last).to_batches()
+    if sum(b.num_rows for b in held):
+        yield found(pa.Table.from_batches(held))
+
+
+def _shard_starts(rows: pa.Table) -> np.ndarray:
+    part, leaf = rows["part"].to_numpy(), rows["leaf"].to_numpy()
+    return np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (leaf[1:] != leaf[:-1])))
 
 
 def spanning_links(points: np.ndarray, at_home: int, most_bits: int) -> np.ndarray:
