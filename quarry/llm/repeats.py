@@ -53,15 +53,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anchors = rows.select("row", "text").mapInArrow(lambda b: _anchor_rows(b, length), "gram bigint, row bigint, place bigint")
     # Written first, so that both sides of the join are shuffled for it and Spark can split a very common gram.
     again = stored(anchors.groupBy("gram").count().where("count > 1"), "repeated-grams")
-    # One for every ``crowd`` anchors at most.
-    crowded = np.array([r.gram for r in again.where(F.col("count") > crowd).select("gram").collect()], np.int64)
-    shared = anchors.join(again.select("gram"), "gram").groupBy("row").agg(F.collect_list(F.struct("place", "gram")).alias("anchors"))
+    # Sets, as each copy of a repeated row brings the same anchors and, below, the same cuts.
+    shared = anchors.join(again.select("gram", (F.col("count") > crowd).alias("crowded")), "gram").groupBy("row").agg(
+        F.collect_set(F.struct("place", "gram", "crowded")).alias("anchors"))
     # Both joins with the texts take the same columns, so that Spark shuffles the texts once.
     passages = rows.join(shared, "row").select("id", "row", "text", "anchors").mapInArrow(
-        lambda b: _passages(b, length, crowded), "deal bigint, gram bigint, row bigint, first bigint, end bigint, left int, passage binary")
+        lambda b: _passages(b, length), "deal bigint, gram bigint, row bigint, first bigint, end bigint, left int, passage binary")
     repeats = passages.repartition("deal").sortWithinPartitions("gram").mapInArrow(
         lambda b: _repeats(b, length), "row bigint, start bigint, end bigint")
-    cuts = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = repeats.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
     kind = rows.schema["id"].dataType.simpleString()
     out = rows.join(cuts, "row", "left").select("id", "row", "text", "cuts").mapInArrow(
@@ -111,7 +111,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["gram", "row", "place"])
 
 
-def _passages(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes under the strings of each shared anchor; ``left``: how far the anchor lies from their start.
 
     Copies are combined before the shuffle.  Where a slice of documents has a
@@ -121,14 +121,13 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarra
     """
     for batch in text_slices(batches, size=4 << 20):
         lists = batch.column("anchors")
-        places, grams = (pa.array(lists.flatten().field(i)).to_numpy() for i in (0, 1))
+        places, grams, apart = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
         count = np.diff(lists.offsets.to_numpy())
         at, left, right = places >> 20, places >> 10 & 1023, places & 1023
         first, end = at - left, at - right + length
         doc = np.repeat(np.arange(len(count)), count)
         rows = batch.column("row").to_numpy()[doc]
         texts = [t.as_buffer().to_pybytes() for t in batch.column("text")]
-        apart = np.isin(grams, crowded)
         if apart.any():
             yield from _strings(texts, doc[apart], rows[apart], first[apart], end[apart], length)
             doc, grams, rows, first, end, left = (c[~apart] for c in (doc, grams, rows, first, end, left))
