@@ -39,30 +39,32 @@ def mix_sources(
     Returns ``<id_col>``, ``<source_col>``, ``size`` (words; 0 for a null text),
     ``source_size``, ``target`` (words of the source in the mix) and ``taken``
     (words of this document, repeats counted, at most ``max_repeats * size``).
+    Blocks have ``block_words`` words, fewer where the smallest target asks for it.
     The same rows and seed give the same mix.  Rows that are equal in id are
     documents of their own; a source without words gets nothing.
     """
     spark = docs.sparkSession
     sized = stored(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
-                               F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
-                   "mix-sizes")
+                               F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+                               F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]).alias("draw")), "mix-sizes")
     sizes = {r.source: r.words for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = capped_targets([sizes[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], max_repeats)
+    least = min((t for t in targets if t > 0), default=0)
+    block_words = max(1, min(block_words, int(least) // 64))
     blocks = highest_quotients(targets, round(sum(targets) / block_words))
     source_type = sized.schema["source"].dataType.simpleString()
     plan = spark.createDataFrame(
         [(s, sizes[s], float(t), b, max(1, -(-sizes[s] // shard_words))) for s, t, b in zip(names, targets, blocks)],
         f"source {source_type}, source_size bigint, target double, blocks bigint, shards bigint")
 
-    draw = F.xxhash64(F.col("id"), F.lit(seed))
     rows = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.col("shards")))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "draw"), F.col("shards")))
     quotas = _shard_quotas(rows, block_words, max_repeats, seed)
     rows = rows.drop("blocks").join(quotas, rows["source"].eqNullSafe(quotas["source"]) & (rows["shard"] == quotas["shard"]))
     rows = rows.drop(quotas["source"]).drop(quotas["shard"])
 
-    shard = Window.partitionBy("source", "shard").orderBy(draw, "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    shard = Window.partitionBy("source", "shard").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum("size").over(shard)
     rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
     taken = F.col("passes") * F.col("size") + _chosen_before(F.col("end"), block_words) - _chosen_before(F.col("start"), block_words)
@@ -80,12 +82,14 @@ def mixed_documents(
     rate as copies, and one more where a seeded hash of it falls below the rest,
     so long and short documents stay alike.  Those without words are left out.
     """
-    rates = mixed.where("source_size > 0").groupBy(F.col(source_col).alias("_source")).agg(
-        F.max(F.col("target") / F.col("source_size")).alias("_rate"))
-    rows = docs.where(docs[text_col].rlike(WORD)).join(F.broadcast(rates), docs[source_col].eqNullSafe(F.col("_source")))
+    rates = mixed.where("source_size > 0").groupBy(F.col(source_col).alias("of_source")).agg(
+        F.max(F.col("target") / F.col("source_size")).alias("rate"))
+    rate = rates["rate"]
+    rows = docs.where(docs[text_col].rlike(WORD)).join(F.broadcast(rates), docs[source_col].eqNullSafe(rates["of_source"]))
     draw = F.pmod(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), F.lit(1 << 30)) / (1 << 30)
-    copies = (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int")
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*(docs[c] for c in docs.columns))
+    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    copied = rows.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.explode(F.array_repeat(F.lit(1), copies)))
+    return copied.select("row.*")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: int) -> list[float]:
