@@ -27,7 +27,7 @@ SPANS = "array<struct<first:int,last:int,start:int,end:int>>"
 
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", window_words: int = 10, block_chars: int = 64 << 20,
+    item_text_col: str = "text", window_words: int = 10, block_chars: int = 4 << 20,
 ) -> DataFrame:
     """What each row's whole text shares with the benchmark.
 
@@ -165,11 +165,11 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_hits(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the hit spans cut out of their texts; ``hits`` has one row for each id."""
-    cuts = hits.where("n_hit > 0").select(F.col(id_col).alias("_id"), "spans")
-    whole = F.col(text_col)
+    cuts = hits.where("n_hit > 0").select(F.col(id_col).alias("id"), F.col("spans").alias("cuts"))
+    whole, spans = docs[text_col], cuts["cuts"]
     # From the end of each span to the start of the next one.
-    starts = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["end"]))
-    ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.char_length(whole)))
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.char_length(whole)))
     parts = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
-    text = F.when(F.col("spans").isNull(), whole).otherwise(F.array_join(parts, ""))
-    return docs.join(cuts, docs[id_col] == cuts["_id"], "left").withColumn(text_col, text).select(docs.columns)
+    text = F.when(spans.isNull(), whole).otherwise(F.array_join(parts, ""))
+    return docs.join(cuts, docs[id_col] == cuts["id"], "left").select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))

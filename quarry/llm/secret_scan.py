@@ -82,7 +82,10 @@ def find_secrets(text: str, reach: int = 200) -> list[tuple[int, str, int, bool]
 
 def linked_parts(text: str, strong: list[tuple[int, str, int, bool]], reach: int) -> list[tuple[int, str, int, bool]]:
     """Weak parts of ``text`` that stand in one scope with the parts that complete them."""
-    taken = sorted((start, end) for start, _, end, _ in strong)
+    taken: list[tuple[int, int]] = []  # by strong findings, which may lie inside each other
+    for start, end in sorted((start, end) for start, _, end, _ in strong):
+        if not taken or end > taken[-1][1]:
+            taken.append((start, end))
     weak = []
     # Without an identifier or a secret nearby an endpoint is just a link, so its pattern runs last.
     for kind in ("identifier", "key", "endpoint"):

@@ -24,6 +24,7 @@ from quarry.llm.common import stored, text_slices
 NOT_WORD = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 PREFIXES = (4, 5, 6)
 REJECT = 0.5  # probability of a grade above 0
+SLICE = 2 << 20  # bytes of text whose words are looked up at a time
 
 
 @dataclass
@@ -96,7 +97,7 @@ def grade_texts(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grade = _Grader(model)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             above = grade(batch.column("text"))
             each = -np.diff(np.hstack([np.ones((len(above), 1)), above, np.zeros((len(above), 1))]), axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -111,7 +112,7 @@ def clean_texts(docs: DataFrame, model: SeverityModel, text_col: str = "text") -
     """The rows of ``docs`` that the model does not reject, with all their columns."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grade = _Grader(model)
-        for batch in text_slices(batches, text_col):
+        for batch in text_slices(batches, text_col, SLICE):
             yield batch.filter(pa.array(grade(batch.column(text_col))[:, 0] <= REJECT))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -140,7 +141,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a slice's toxic and clean texts have each feature."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=SLICE):
         words, index, row = _words(batch.column("text"))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         names: dict[str, int] = {}
@@ -197,7 +198,7 @@ class _Finder:
 def _features(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Finder(names)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             at, columns, density = finder(batch.column("text"))
             hits = np.split(columns, np.searchsorted(at, np.arange(1, len(density))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(density), pa.array(hits, pa.list_(pa.int64()))],

@@ -35,8 +35,8 @@ def language_dictionaries(
     order = F.xxhash64(F.col("id"))
     chosen = (rows.groupBy("lang", F.pmod(order, F.lit(samples)).alias("bucket"))
               .agg(F.min(F.struct(order.alias("order"), "id")).alias("least")).select("lang", "least.id"))
-    texts = (rows.join(F.broadcast(chosen), ["lang", "id"])  # ``samples`` rows a language
-             .select("lang", "id", F.substring("text", 1, 2 * dictionary_bytes // samples).alias("text")).collect())
+    texts = (rows.join(F.broadcast(chosen), ["lang", "id"]).groupBy("lang", "id")  # ``samples`` rows a language
+             .agg(F.min(F.substring("text", 1, 2 * dictionary_bytes // samples)).alias("text")).collect())
     found: dict[str, list[bytes]] = {}
     for row in sorted(texts, key=lambda r: (r.lang, r.id, r.text)):
         found.setdefault(row.lang, []).append(row.text.lower().encode()[: 2 * dictionary_bytes // samples])

@@ -305,11 +305,13 @@ def test_contexts_of_a_common_line_are_dealt_apart():
         anchors.append([{"place": place << 20 | place - first << 10 | place - last, "gram": gram} for gram, place, first, last in found])
     count = collections.Counter(a["gram"] for row in anchors for a in row)
     assert max(count.values()) > 20
-    common = [gram for gram, n in count.items() if n > 1]
+    for anchor in (a for row in anchors for a in row):
+        anchor["crowded"] = count[anchor["gram"]] > 1
+    kind = pa.struct([("place", pa.int64()), ("gram", pa.int64()), ("crowded", pa.bool_())])
     batch = pa.RecordBatch.from_arrays(
-        [pa.array(range(60)), pa.array(texts, pa.binary()), pa.array(anchors, pa.list_(pa.struct([("place", pa.int64()), ("gram", pa.int64())])))],
+        [pa.array(range(60)), pa.array(texts, pa.binary()), pa.array(anchors, pa.list_(kind))],
         names=["row", "text", "anchors"])
-    dealt = collections.Counter(d for b in repeats._passages(iter([batch]), 200, np.array(common)) for d in b.column("deal").to_pylist())
+    dealt = collections.Counter(d for b in repeats._passages(iter([batch]), 200) for d in b.column("deal").to_pylist())
     assert max(dealt.values()) <= 2
 
 
@@ -390,3 +392,84 @@ def test_pipeline_stages(spark, data_dir):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] and docs.count() > 0, name
     name, stage = corpus_pipeline.STAGES[-1]
     assert stage(spark, docs, folder).count() == docs.count()
+
+
+def test_named_token_in_a_text_is_encoded_as_the_library_does():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = queries.tokenizer_path()
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "one two", None]
+    ids, lengths = token_files.Encoder(path).encode(pa.array(texts), 2)
+    want = [[*e.ids, 2] for e in tokenizers.Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert ids.tolist() == [i for text in want for i in text] and lengths.tolist() == [len(text) for text in want]
+
+
+def test_encoder_forgets_no_id_when_its_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
+    encoder, other = token_files.Encoder(queries.tokenizer_path()), token_files.Encoder(queries.tokenizer_path())
+    for texts in (["a b"], ["a b c d e", "b " + "x" * 90], ["c a", "e  f"]):
+        monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
+        ids = encoder.encode(pa.array(texts), 2)[0].tolist()
+        assert ids == token_files.Encoder(queries.tokenizer_path()).encode(pa.array(texts), 2)[0].tolist()
+    assert len(encoder.words) <= 3 and not len(other.words)
+
+
+def test_copies_of_one_row_cost_no_more_than_other_rows(spark):
+    """Rows equal in id and text: all strings are repeated, and the work grows with the rows only."""
+    text = " ".join(f"{random.Random(3).random() * (i + 1):.6f}" for i in range(400))
+    rows = spark.range(2000).select(F.lit(1).cast("bigint").alias("doc_id"), F.lit(text).alias("text")).repartition(8)
+    found = repeats.remove_repeats(rows).select("n_bytes", F.length("kept").alias("kept"), F.size("spans").alias("spans"))
+    assert found.groupBy("n_bytes", "kept", "spans").count().collect() == [(len(text), 0, 1, 2000)]
+
+
+@pytest.mark.parametrize("most_bits", [0, 1, 3, 7])
+def test_near_fingerprints_share_a_part(spark, most_bits):
+    rng = random.Random(most_bits)
+    pairs = []
+    for _ in range(200):
+        a = rng.getrandbits(64)
+        b = a
+        for bit in rng.sample(range(64), most_bits):
+            b ^= 1 << bit
+        pairs.append(tuple(x - (1 << 64) if x >> 63 else x for x in (a, b)))
+    rows = spark.createDataFrame(pairs, "a bigint, b bigint")
+    parts = lambda c: vantage_trees.parts_of(F.col(c), most_bits)
+    assert rows.where(F.arrays_overlap(parts("a"), parts("b"))).count() == 200
+
+
+@pytest.mark.parametrize("shard_rows", [64, 1 << 18])
+def test_links_connect_all_near_fingerprints(spark, shard_rows):
+    """Crowded parts, split by trees, give the same groups as whole ones, and as comparing all pairs."""
+    rng = np.random.default_rng(4)
+    seeds = rng.integers(0, 1 << 63, 40, np.uint64)
+    points = np.unique(np.concatenate([seeds, *(rng.choice(seeds, 400) ^ (np.uint64(1) << rng.integers(0, 60, 400).astype(np.uint64)) for _ in range(3))]))
+    nodes = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint bigint")
+    links = vantage_trees.near_links(nodes, 3, shard_rows).collect()
+    place = {int(p): i for i, p in enumerate(points.view(np.int64))}
+    got, want = np.arange(len(points)), np.arange(len(points))
+    vantage_trees.unite(got, *np.array([(place[r.a], place[r.b]) for r in links]).T)
+    vantage_trees.unite(want, *np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3))
+    every = np.arange(len(points))
+    assert (vantage_trees.find(got, every) == vantage_trees.find(want, every)).all()
+
+
+def test_columns_named_like_working_columns_survive_the_stages(spark):
+    docs = spark.createDataFrame([(1, "one two three four", "web", 5, 6, 7)], "doc_id bigint, text string, source string, spans int, _rate int, rate int")
+    items = spark.createDataFrame([("q", "two three")], "item_id string, text string")
+    left = decontaminate.without_hits(docs, decontaminate.benchmark_hits(docs, items))
+    assert tuple(left.first()) == (1, "one  four", "web", 5, 6, 7)
+    mixed = apportion.mixed_documents(docs, apportion.mix_sources(docs, [1]))
+    assert tuple(mixed.first()) == (1, "one two three four", "web", 5, 6, 7)
+
+
+def test_small_sources_meet_their_targets(spark):
+    rows = [(i, "w " * 60, f"s{i % 4}") for i in range(4)] + [(10 + i, "w " * 900, "s9") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for r in apportion.mix_sources(docs, [5, 2, 1]).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 0.1 * r.target + 2
+
+
+def test_key_inside_a_strong_finding_is_not_reported_again():
+    # All credentials here are made up for the test.
+    text = "AKIA" + "Z" * 16 + " token=" + "0a" * 14 + "." + "aB3" * 11
+    found = secret_scan.find_secrets(text)
+    assert [kind for _, kind, _, _ in found] == ["access", "assign", "hex"]
