@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import work_dir
 from quarry.sources import tables
+from quarry.sources.dated_store import DatedStore
 
 OUTPUT_TOPICS = ("silver-events", "dead-letter", "analytics")
 OUTPUT_RETENTION = dt.timedelta(days=30)
@@ -23,15 +23,12 @@ def is_retained(as_of: dt.datetime):
 def output_retention_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Messages that a 30-day retention keeps.
 
-    The messages are stored by topic and date, so that whole expired dates are
-    never read; the cut inside the first kept date is exact.
+    The messages are stored by topic and date; dates that have expired as a
+    whole are deleted there, and the cut inside the first kept date is exact.
     """
-    path = work_dir(spark, "output_topics")
-    messages = tables.output_topics(spark, base_dir).withColumn("day", F.to_date("kafka_ts"))
-    messages.hint("rebalance", "topic", "day").write.partitionBy("topic", "day").parquet(path)
-    first_day = (as_of - OUTPUT_RETENTION).date()
-    live = spark.read.parquet(path).where(~F.col("topic").isin(*OUTPUT_TOPICS) | (F.col("day") >= F.lit(first_day)))
-    return live.where(is_retained(as_of)).select("topic", "kafka_partition", "kafka_offset", "kafka_ts")
+    store = DatedStore(spark, tables.output_topics(spark, base_dir), "output_topics")
+    store.expire(as_of, {topic: OUTPUT_RETENTION for topic in OUTPUT_TOPICS})
+    return store.messages().select("topic", "kafka_partition", "kafka_offset", "kafka_ts")
 
 
 def output_lag_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

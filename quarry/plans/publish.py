@@ -7,6 +7,7 @@ in a folder (a stand-in for a topic or bucket) with Spark's file sinks.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from quarry.functions.rules import strict_partition_key
 from quarry.operators import enrich, validate
 from quarry.operators.dedup import ARRIVAL, first_per_key
 from quarry.plans import lenient, strict
+from quarry.session import stored, work_dir
 from quarry.sources import tables
+from quarry.sources.files import names_in, opened
 
 SILVER_TOPIC = "silver-events"
 DEAD_LETTER_TOPIC = "dead-letter"
@@ -100,8 +103,11 @@ def partition_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return strict_rows.unionByName(lenient_rows)
 
 
-def enriched_archive(events: DataFrame, processing_date: dt.date) -> DataFrame:
-    """Last loaded version of each event under ``events/<yyyy/MM/dd>/<event_id>.json``."""
+def enriched_archive(events: DataFrame, processing_date: dt.date, with_position: bool = False) -> DataFrame:
+    """Last loaded version of each event under ``events/<yyyy/MM/dd>/<event_id>.json``.
+
+    ``with_position`` adds ``load_position``, which tells the later of two versions.
+    """
     cols = ("event_type", "company_id", "data_quality_score", "business_context", "partition_key",
             "pipeline_version")
     keyed = events.withColumn("event_id", F.coalesce(F.col("event_id"), F.lit("unknown")))
@@ -109,7 +115,7 @@ def enriched_archive(events: DataFrame, processing_date: dt.date) -> DataFrame:
     day = processing_date.strftime("%Y/%m/%d")
     return last.select(
         F.concat(F.lit(f"events/{day}/"), F.col("event_id"), F.lit(".json")).alias("object_key"),
-        "event_id", *cols,
+        "event_id", *cols, *([F.struct(*lenient.LOAD_ORDER).alias("load_position")] if with_position else []),
     )
 
 
@@ -139,12 +145,22 @@ def jsonl_export(events: DataFrame) -> DataFrame:
 
 
 def jsonl_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jsonl_export(lenient.enriched(tables.archive_objects(spark, base_dir)))
+    """The exported lines, which are also written as files ``events-<shard>.jsonl``."""
+    rows = stored(jsonl_export(lenient.enriched(tables.archive_objects(spark, base_dir))), "export_lines")
+    write_jsonl(rows, work_dir(spark, "export"), "events", ".jsonl")
+    return rows
 
 
-def write_jsonl(lines: DataFrame, prefix: str, suffix: str = "") -> None:
-    """Sharded text files of JSON lines in the folder named by ``prefix`` and ``suffix``."""
-    lines.select("line").write.mode("overwrite").text(prefix + suffix)
+def write_jsonl(lines: DataFrame, folder: str, prefix: str, suffix: str = "") -> list[str]:
+    """Write JSON lines to the new ``folder``, in files named ``<prefix>-<shard>-of-<shards><suffix>``; returns the names."""
+    spark = lines.sparkSession
+    lines.select("line").write.text(folder)
+    written = [name for name in names_in(spark, folder, folders=False) if name.startswith("part-")]
+    names = [f"{prefix}-{shard:05d}-of-{len(written):05d}{suffix}" for shard in range(len(written))]
+    for old, new in zip(written, names):
+        fs, path = opened(spark, os.path.join(folder, old))
+        fs.rename(path, opened(spark, os.path.join(folder, new))[1])
+    return names
 
 
 def read_archive(spark: SparkSession, path: str, date_col: str, since: dt.date | None = None,
@@ -170,8 +186,8 @@ def retained(spark: SparkSession, path: str, date_col: str, as_of: dt.datetime,
              keep_for: dt.timedelta) -> DataFrame:
     """Rows of a date-partitioned output still inside its retention window at ``as_of``.
 
-    Whole expired date partitions are skipped by partition pruning, so a
-    reader never touches expired data; the files themselves are left to the
-    storage's own lifecycle rules.
+    Whole expired date partitions are skipped by partition pruning.  Files of
+    earlier runs are left to the storage's own lifecycle rules; a run deletes
+    what it stored itself (``DatedStore``).
     """
     return read_archive(spark, path, date_col, (as_of - keep_for).date())

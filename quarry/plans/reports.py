@@ -16,6 +16,7 @@ from quarry.functions import json as J
 from quarry.operators import ordered, rollups, schema_check, validate
 from quarry.plans import strict
 from quarry.sources import tables
+from quarry.sources.dated_store import DatedStore
 
 GOLD_ALL_COLUMNS = (
     "event_id", "event_type", "user_id", "company_id", "timestamp", "processed_at", "ip_address",
@@ -349,6 +350,7 @@ def resume_from_committed_offsets_job(spark: SparkSession, base_dir: str, group_
     return resume_from_committed_offsets(tables.raw_topic(spark, base_dir), offsets, group_id)
 
 
+RAW_TOPIC = "raw-events"
 RAW_RETENTION = dt.timedelta(days=7)
 DERIVED_RETENTION = dt.timedelta(days=30)
 
@@ -359,12 +361,19 @@ def retention_keep(ts_col: str, as_of: dt.datetime, keep_for: dt.timedelta):
 
 
 def retention_expire_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Raw-topic messages kept by a 7-day retention at ``as_of`` (default: the latest arrival)."""
+    """Raw-topic messages kept by a 7-day retention at ``as_of`` (default: the latest arrival).
+
+    The topic is stored by date, and dates that have expired as a whole are deleted there.
+    """
     raw = tables.raw_topic(spark, base_dir)
     if as_of is None:
         as_of = raw.agg(F.max("kafka_ts")).first()[0]
-    return raw.filter(retention_keep("kafka_ts", as_of, RAW_RETENTION)).select(
-        "kafka_partition", "kafka_offset", "kafka_ts")
+        if as_of is None:
+            return raw.select("kafka_partition", "kafka_offset", "kafka_ts")
+        as_of = as_of.astimezone(dt.timezone.utc)
+    store = DatedStore(spark, raw, "raw_topic")
+    store.expire(as_of, {RAW_TOPIC: RAW_RETENTION})
+    return store.messages().select("kafka_partition", "kafka_offset", "kafka_ts")
 
 
 # Offsets of one partition that are numbered together.

@@ -22,6 +22,7 @@ from quarry.operators import rollups as partials
 from quarry.operators.dedup import first_per_key
 from quarry.plans import lenient
 from quarry.streaming import incremental as inc
+from quarry.streaming.keyed_store import KeyedStore
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -91,11 +92,6 @@ def rollups(stored: DataFrame) -> list[inc.Rollup]:
     ]
 
 
-def compact(inserted: DataFrame) -> DataFrame:
-    """Inserted rows resolved to the first object per id in load order."""
-    return first_per_key(inserted, ["event_id"], lenient.LOAD_ORDER, lenient.BUSINESS_COLUMNS)
-
-
 def inserted_updates(objects_stream: DataFrame) -> DataFrame:
     """Streaming first object per event id in load order, emitted for every id a micro-batch touches.
 
@@ -115,10 +111,9 @@ def inserted_updates(objects_stream: DataFrame) -> DataFrame:
 
 
 def _batch(out_dir: str, stored: DataFrame):
-    path = os.path.join(out_dir, "inserted")
-
     def process(emitted: DataFrame, batch_id: int) -> None:
         spark = emitted.sparkSession
+        inserted = KeyedStore(spark, os.path.join(out_dir, "inserted"))
         # Ids stored before the stream are not inserted again; their later objects are updates.
         emitted = emitted.join(stored.select("event_id"), "event_id", "left_anti").persist()
         is_new = (F.col("_first_seen") == F.col("_now")) & (F.col("_last_seen") == F.col("_now"))
@@ -128,15 +123,13 @@ def _batch(out_dir: str, stored: DataFrame):
         moved_to = emitted.filter(~is_new & row_is_fresh).drop(*helper)
         has_moves = moved_to.limit(1).count() > 0
         if has_moves:
-            prev = inc.earlier_batches(spark, path, batch_id)
-            moved_from = compact(prev.drop("batch_id").join(moved_to.select("event_id"), "event_id", "left_semi"))
+            moved_from = inserted.lookup(moved_to, before=batch_id)
         else:
             moved_from = moved_to.limit(0)
-        inc.write_batch(new_rows.unionByName(moved_to), path, batch_id)
+        inserted.append(new_rows.unionByName(moved_to), batch_id)
 
         def rows_now() -> DataFrame:
-            rows = spark.read.parquet(path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-            return _with_position(compact(rows), False)
+            return _with_position(inserted.table(before=batch_id + 1), False)
 
         for r in rollups(stored):
             inc.update_rollup(spark, r, os.path.join(out_dir, r.name), batch_id,

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.functions.rules import DEFAULT_CONTEXT, mean_half_up, score_hundredths
 from quarry.operators import upsert
 from quarry.operators.dedup import ARRIVAL
+from quarry.streaming.keyed_store import START, KeyedStore, versions_in
 
 # --------------------------------------------------------------------------- helpers
 
@@ -45,20 +46,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Outputs of micro-batches before ``batch_id`` under ``path``, or None."""
-    if not _exists(spark, path):
-        return None
-    rows = spark.read.parquet(path)
-    return rows.filter(F.col("batch_id") < batch_id)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
@@ -72,25 +59,10 @@ def _snapshot_dir(path: str) -> str:
     return os.path.join(path, "_snapshots")
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Micro-batch ids with a ``batch_id=<id>`` folder under ``path`` (a listing, no data read)."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
 def partial_history(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Partials written before micro-batch ``before`` (all when None): the newest snapshot and later batches."""
-    ids = [b for b in _batch_ids(spark, path) if before is None or b < before]
-    snaps = [b for b in _batch_ids(spark, _snapshot_dir(path)) if before is None or b < before]
+    ids = [b for b in versions_in(spark, path) if before is None or b < before]
+    snaps = [b for b in versions_in(spark, _snapshot_dir(path)) if before is None or b < before]
     if not ids and not snaps:
         return None
     start = max(snaps) if snaps else -1
@@ -298,22 +270,8 @@ GOLD_COLUMNS = (
 )
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``batch_id=<id>`` folder under ``path`` (before ``before``), found by listing."""
-    ids = [b for b in _batch_ids(spark, path) if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.parquet(os.path.join(path, f"batch_id={max(ids)}"))
-
-
-def gold_version(spark: SparkSession, path: str, batch_id: int, start: DataFrame) -> DataFrame:
-    """The gold table as of the end of the previous micro-batch (or the start state)."""
-    current = latest_version(spark, path, batch_id)
-    return (start if current is None else current).select("event_id", *GOLD_COLUMNS)
-
-
 def update_gold(spark: SparkSession, path: str, batch_id: int, start: DataFrame, changed: DataFrame) -> None:
-    """Upsert this micro-batch's silver rows into a new gold version.
+    """Upsert this micro-batch's silver rows into the gold table; only their ids are read and written.
 
     Ids stored before the stream started follow the conflict rules (only
     processed time, score and context change).  Ids the stream inserted
@@ -322,15 +280,16 @@ def update_gold(spark: SparkSession, path: str, batch_id: int, start: DataFrame,
     """
     from quarry.plans import gold as gold_plan
 
-    current = gold_version(spark, path, batch_id, start)
+    store = KeyedStore(spark, path)
+    store.start(start.select("event_id", *GOLD_COLUMNS), batch_id)
     rows = gold_plan.loadable(changed)
     # Rows the table cannot take are dead-lettered with the constraints they break.
     rejects = gold_plan.constraint_dead_letters(changed)
     write_batch(rejects, os.path.join(os.path.dirname(path), "gold_rejects"), batch_id)
     # Every changed id starts over from what the table held before the stream, even if its new row cannot be loaded.
-    ids = changed.select("event_id").distinct()
-    untouched = current.join(ids, "event_id", "left_anti")
-    base = untouched.unionByName(start.select("event_id", *GOLD_COLUMNS).join(ids, "event_id", "left_semi"))
+    ids = changed.where("event_id is not null").select("event_id").distinct()
+    base = store.lookup(ids, before=START + 1)
     batch = upsert.collapse_batch(rows, "event_id", ARRIVAL, gold_plan.INSERT_FIRST, gold_plan.UPDATE_COLUMNS)
-    merged = upsert.merge(base, batch, "event_id", GOLD_COLUMNS, update_cols=gold_plan.UPDATE_COLUMNS)
-    write_batch(merged.drop("_action"), path, batch_id)
+    merged = upsert.merge(base, batch, "event_id", GOLD_COLUMNS, update_cols=gold_plan.UPDATE_COLUMNS).drop("_action")
+    lost = ids.join(rows.select("event_id"), "event_id", "left_anti").join(base.select("event_id"), "event_id", "left_anti")
+    store.append(merged, batch_id, gone=lost)

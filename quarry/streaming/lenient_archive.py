@@ -1,7 +1,7 @@
 """The lenient archive load as a stream of archived objects.
 
 Each micro-batch validates and enriches its objects, writes the enriched
-archive and JSON lines, and writes a new version of ``business_events``.  The
+archive, JSON lines and the rows of ``business_events`` that it changes.  The
 merge keeps each row's load positions (first and last object by
 last_modified, then object_key), so an object that arrives late but loads
 earlier still decides the insert-only columns, and one that loads later still
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import lenient, publish
 from quarry.streaming import incremental as inc
+from quarry.streaming.keyed_store import KeyedStore
 
 INSERT_ONLY = ("company_id", "user_id", "timestamp")
 UPDATABLE = ("event_type", "business_context", "data_quality_score", "metadata")
@@ -61,19 +62,37 @@ def positioned(stored: DataFrame) -> DataFrame:
                          F.lit(None).cast(pos).alias("_first_pos"), F.lit(None).cast(pos).alias("_last_pos"))
 
 
+def archive_events(spark: SparkSession, out_dir: str, events: DataFrame, day: dt.date, batch_id: int) -> None:
+    """Add a micro-batch's events to the enriched archive.
+
+    Of an event's versions within a day the one that loads last stays, in whichever micro-batch it comes.
+    """
+    store = KeyedStore(spark, os.path.join(out_dir, "enriched_archive"), key="object_key")
+    rows = publish.enriched_archive(events, day, with_position=True)
+    held = store.lookup(rows, batch_id)
+    if held is not None:
+        values = [c for c in rows.columns if c != "object_key"]
+        last = held.unionByName(rows).groupBy("object_key").agg(F.max_by(F.struct(*values), "load_position").alias("last"))
+        rows = last.select("object_key", "last.*")
+    store.append(rows, batch_id)
+
+
+def archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The enriched archive that the stream wrote, one row for each object key."""
+    return KeyedStore(spark, os.path.join(out_dir, "enriched_archive"), key="object_key").table().drop("load_position")
+
+
 def _batch(out_dir: str, stored: DataFrame):
     def process(objects: DataFrame, batch_id: int) -> None:
         spark = objects.sparkSession
         events = lenient.enriched(objects).persist()
         day = dt.datetime.now(dt.timezone.utc).date()
-        inc.write_batch(publish.enriched_archive(events, day).withColumn("processing_date", F.lit(day)),
-                        os.path.join(out_dir, "enriched_archive"), batch_id)
+        archive_events(spark, out_dir, events, day, batch_id)
         inc.write_batch(publish.jsonl_export(events), os.path.join(out_dir, "jsonl"), batch_id)
         inc.write_batch(lenient.rejects(objects), os.path.join(out_dir, "rejects"), batch_id)
-        path = os.path.join(out_dir, "business_events")
-        current = inc.latest_version(spark, path, batch_id)
-        base = positioned(stored) if current is None else current
-        inc.write_batch(merge_positioned(base, events, F.current_timestamp()), path, batch_id)
+        store = KeyedStore(spark, os.path.join(out_dir, "business_events"))
+        store.start(positioned(stored), batch_id)
+        store.append(merge_positioned(store.lookup(events, batch_id), events, F.current_timestamp()), batch_id)
         events.unpersist()
 
     return process
@@ -88,8 +107,8 @@ def run(objects_stream: DataFrame, out_dir: str, stored: DataFrame) -> None:
 
 
 def business_events_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest ``business_events`` version the stream wrote."""
-    return inc.latest_version(spark, os.path.join(out_dir, "business_events")).drop("_first_pos", "_last_pos")
+    """``business_events`` with all that the stream changed."""
+    return KeyedStore(spark, os.path.join(out_dir, "business_events")).table().drop("_first_pos", "_last_pos")
 
 
 def stream_lenient_archive_load_job(spark: SparkSession, base_dir: str) -> DataFrame:

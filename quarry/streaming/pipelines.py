@@ -28,6 +28,7 @@ from quarry.operators.dedup import ARRIVAL
 from quarry.plans import lenient as lenient_plan
 from quarry.plans import reports, strict
 from quarry.sources.tables import RAW_TOPIC_SCHEMA
+from quarry.streaming.keyed_store import KeyedStore
 
 # --------------------------------------------------------------------------- sources
 
@@ -132,21 +133,13 @@ def silver_updates(raw_stream: DataFrame) -> DataFrame:
                       F.unix_micros(F.current_timestamp()).alias("_now"))
 
 
-def compact_silver(updates: DataFrame) -> DataFrame:
-    """Resolve emitted silver rows: the earliest arrival per event id."""
-    from quarry.operators.dedup import first_per_key
-
-    return first_per_key(updates, ["event_id"], ARRIVAL, SILVER_STATE_FIELDS)
-
-
 def _silver_batch(out_dir: str, gold_start: DataFrame | None):
     """foreachBatch function of the silver query: silver rows, rollups and gold per micro-batch."""
     from quarry.streaming import incremental as inc
 
-    silver_path = os.path.join(out_dir, "silver")
-
     def process(emitted: DataFrame, batch_id: int) -> None:
         spark = emitted.sparkSession
+        silver = KeyedStore(spark, os.path.join(out_dir, "silver"))
         emitted = emitted.persist()
         # _now is this micro-batch's clock.  The wall clock may step back between batches, so an id is new
         # only if both ends of what its state has seen are this clock.
@@ -157,17 +150,14 @@ def _silver_batch(out_dir: str, gold_start: DataFrame | None):
         changed = new_rows.unionByName(moved_to)
         has_moves = moved_to.limit(1).count() > 0
         if has_moves:
-            # Only corrections need the id's previous row, found among earlier output.
-            prev = inc.earlier_batches(spark, silver_path, batch_id)
-            moved_from = compact_silver(inc.null_safe_join(
-                prev.drop("batch_id"), moved_to.select("event_id"), ["event_id"], "left_semi"))
+            # Only corrections need the id's previous row, found in the buckets of their ids.
+            moved_from = silver.lookup(moved_to, before=batch_id)
         else:
             moved_from = moved_to.limit(0)
-        inc.write_batch(changed, silver_path, batch_id)
+        silver.append(changed, batch_id)
 
         def silver_now() -> DataFrame:
-            rows = spark.read.parquet(silver_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-            return compact_silver(rows)
+            return silver.table(before=batch_id + 1)
 
         rollups_to_keep = [inc.ACTIVITY, inc.HOURLY]
         if gold_start is not None:
@@ -190,7 +180,7 @@ def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str, gold_start: DataFr
     ``company_type_activity`` and ``hourly_summary`` (rollup partials of the
     keys each micro-batch touched), ``dead_letters`` (rejects per
     micro-batch) and ``_checkpoints``.  With ``gold_start`` (the gold table
-    before the stream) it also keeps ``gold`` (one version per micro-batch)
+    before the stream) it also keeps ``gold`` (the rows each micro-batch changed)
     and ``hourly_new_in_gold`` (partials of events new to gold).  Run it again
     with more input and it continues from the checkpoint.
     """
@@ -215,7 +205,8 @@ def start_dead_letters(raw_stream: DataFrame, out_dir: str):
 
 
 def silver_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return compact_silver(read_batches(spark, os.path.join(out_dir, "silver")).drop("batch_id"))
+    """The current silver row of every event id: the one that arrived first, as far as the stream has read."""
+    return KeyedStore(spark, os.path.join(out_dir, "silver")).table()
 
 
 def dead_letter_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -274,9 +265,8 @@ def _lenient_batch(out_dir: str, business_start: DataFrame | None):
     """foreachBatch function: enriched rows, enriched archive and a business_events version."""
     import datetime as dt
 
-    from quarry.plans import publish
     from quarry.streaming import incremental as inc
-    from quarry.streaming.lenient_archive import merge_positioned, positioned
+    from quarry.streaming.lenient_archive import archive_events, merge_positioned, positioned
 
     def process(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
@@ -285,13 +275,11 @@ def _lenient_batch(out_dir: str, business_start: DataFrame | None):
         day = dt.datetime.now(dt.timezone.utc).date()
         ordered_rows = rows.withColumnsRenamed({"kafka_ts": "last_modified"}).withColumn(
             "object_key", F.format_string("%010d:%020d", F.col("kafka_partition"), F.col("kafka_offset")))
-        archive = publish.enriched_archive(ordered_rows, day).withColumn("processing_date", F.lit(day))
-        inc.write_batch(archive, os.path.join(out_dir, "enriched_archive"), batch_id)
+        archive_events(spark, out_dir, ordered_rows, day, batch_id)
         if business_start is not None:
-            path = os.path.join(out_dir, "business_events")
-            current = inc.latest_version(spark, path, batch_id)
-            base = positioned(business_start) if current is None else current
-            inc.write_batch(merge_positioned(base, ordered_rows, F.current_timestamp()), path, batch_id)
+            store = KeyedStore(spark, os.path.join(out_dir, "business_events"))
+            store.start(positioned(business_start), batch_id)
+            store.append(merge_positioned(store.lookup(ordered_rows, batch_id), ordered_rows, F.current_timestamp()), batch_id)
         rows.unpersist()
 
     return process
@@ -382,10 +370,8 @@ def stream_silver_to_gold_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest gold version the stream wrote."""
-    from quarry.streaming import incremental as inc
-
-    return inc.latest_version(spark, os.path.join(out_dir, "gold"))
+    """The gold table with all that the stream changed."""
+    return KeyedStore(spark, os.path.join(out_dir, "gold")).table()
 
 
 def hourly_merge_table(spark: SparkSession, out_dir: str, stored: DataFrame) -> DataFrame:

@@ -57,9 +57,11 @@ def test_archive_keeps_earlier_loads_and_last_versions(spark):
 
 def test_jsonl_export_round_trip(spark, small):
     lines = publish.jsonl_export(lenient.enriched(tables.archive_objects(spark, small)))
-    prefix = os.path.join(_tmp(), "export")
-    publish.write_jsonl(lines, prefix, ".jsonl")
-    back = sorted(_without_clock(r.value) for r in spark.read.text(prefix + ".jsonl").collect())
+    folder = os.path.join(_tmp(), "export")
+    names = publish.write_jsonl(lines, folder, "events", ".jsonl")
+    assert names and names == sorted(n for n in os.listdir(folder) if not n.startswith((".", "_")))
+    assert names[0] == f"events-00000-of-{len(names):05d}.jsonl"
+    back = sorted(_without_clock(r.value) for r in spark.read.text(folder).collect())
     want = sorted(_without_clock(r.line) for r in lines.collect())
     assert back == want
     assert all("pipeline_version" in json.loads(x) for x in back)

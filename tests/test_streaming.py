@@ -150,7 +150,7 @@ def test_topic_copy_lands_every_message_once(spark, small):
 
 
 def test_lenient_archive_stream_equals_batch_load(spark, small):
-    from quarry.plans import lenient
+    from quarry.plans import lenient, publish
     from quarry.streaming import business_rollups as br
     from quarry.streaming import lenient_archive as la
 
@@ -172,13 +172,16 @@ def test_lenient_archive_stream_equals_batch_load(spark, small):
     got = la.business_events_table(spark, out).select(*cols)
     want = lenient.lenient_archive_load_job(spark, small).select(*cols)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    # The archive does not depend on how the objects were split either.
+    got = la.archive_table(spark, out).drop("object_key")
+    want = publish.enriched_archive_job(spark, small).select(*got.columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
 def test_gold_drops_an_id_whose_earlier_message_cannot_be_loaded(spark, small):
     import json
 
     from conftest import topic_frame
-    from quarry.streaming import incremental
 
     feed, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     start = tables.gold_events(spark, small).limit(0)
@@ -189,5 +192,4 @@ def test_gold_drops_an_id_whose_earlier_message_cannot_be_loaded(spark, small):
         value = json.dumps({**event, "event_type": allowed, "company_id": company})
         topic_frame(spark, [(0, offset, offset, None, value)]).coalesce(1).write.mode("append").parquet(feed)
         streams.run_bronze_to_silver(streams.topic_file_stream(spark, feed, files_per_trigger=1), out, start)
-        gold = incremental.latest_version(spark, os.path.join(out, "gold"))
-        assert [r.event_id for r in gold.collect()] == expected
+        assert [r.event_id for r in streams.gold_table(spark, out).collect()] == expected
