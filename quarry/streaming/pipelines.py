@@ -28,6 +28,7 @@ from quarry.operators.dedup import ARRIVAL
 from quarry.plans import lenient as lenient_plan
 from quarry.plans import reports, strict
 from quarry.sources.tables import RAW_TOPIC_SCHEMA
+from quarry.streaming import health
 from quarry.streaming.keyed_store import KeyedStore
 
 # --------------------------------------------------------------------------- sources
@@ -179,7 +180,8 @@ def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str, gold_start: DataFr
     Folders: ``silver`` (changed silver rows per micro-batch),
     ``company_type_activity`` and ``hourly_summary`` (rollup partials of the
     keys each micro-batch touched), ``dead_letters`` (rejects per
-    micro-batch) and ``_checkpoints``.  With ``gold_start`` (the gold table
+    micro-batch), ``health`` (messages and rejects of each micro-batch) and
+    ``_checkpoints``.  With ``gold_start`` (the gold table
     before the stream) it also keeps ``gold`` (the rows each micro-batch changed)
     and ``hourly_new_in_gold`` (partials of events new to gold).  Run it again
     with more input and it continues from the checkpoint.
@@ -191,14 +193,17 @@ def run_bronze_to_silver(raw_stream: DataFrame, out_dir: str, gold_start: DataFr
                 .foreachBatch(_silver_batch(out_dir, gold_start)).trigger(availableNow=True).start())
     # The two queries share no state, so they run side by side.
     rejects_q = start_dead_letters(raw_stream, out_dir)
+    health.follow(rejects_q, raw_stream.sparkSession, out_dir)
     silver_q.awaitTermination()
-    rejects_q.awaitTermination()
     return paths
 
 
 def start_dead_letters(raw_stream: DataFrame, out_dir: str):
-    """Start the query that writes rejects to ``dead_letters``; it needs no state."""
-    rejects = validate.dead_letters(strict.routed(raw_stream)).withColumn("created_at", F.current_timestamp())
+    """Start the query that writes rejects to ``dead_letters``; it needs no state.
+
+    ``health.follow`` keeps what it reports of each micro-batch.
+    """
+    rejects = validate.dead_letters(health.observed(strict.routed(raw_stream))).withColumn("created_at", F.current_timestamp())
     return (rejects.writeStream.outputMode("append")
             .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "dead_letters"))
             .foreachBatch(_batch_writer(os.path.join(out_dir, "dead_letters"))).trigger(availableNow=True).start())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import validate
 from quarry.plans import strict
 from quarry.sources import tables
+from quarry.streaming import health
 from quarry.streaming import pipelines as streams
 
 
@@ -51,6 +52,11 @@ def test_stream_equals_batch_across_restart(spark, small):
     stream = streams.silver_table(spark, out).select(*strict.SILVER_COLUMNS).drop("processed_at")
     assert sorted(stream.collect()) == sorted(batch.collect())
 
+    # Each micro-batch left one row with its counts.
+    found = health.health_table(spark, out).collect()
+    parts = [strict.routed(spark.read.parquet(p)).agg(F.count("*"), F.count_if(~F.col("is_valid")), F.max("kafka_ts")).first() for p in paths]
+    assert sorted((r.messages, r.rejected, r.newest_arrival) for r in found) == sorted(tuple(p) for p in parts)
+
     dl_batch = validate.dead_letters(strict.routed(tables.raw_topic(spark, small)))
     dl_stream = streams.dead_letter_rows(spark, out)
     assert sorted(dl_stream.collect()) == sorted(dl_batch.collect())
