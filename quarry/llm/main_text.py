@@ -3,8 +3,8 @@
 A page is cut into blocks at its block-level tags.  The first pass decides what
 it can: blocks of menus, forms, adverts, comments and the like are boilerplate
 by their place; of the others, link-dense ones are boilerplate, and long ones
-are text if they have the stop words of running prose.  Short blocks stay
-undecided.  In the second pass they take the label of the nearest decided
+are text if they have the stop words of running prose.  Short blocks, and
+middling ones with few stop words, stay undecided.  In the second pass they take the label of the nearest decided
 blocks on both sides.  Stop words only count on pages in a language that the
 list has; elsewhere length and links decide.
 
@@ -52,7 +52,8 @@ STOP_WORDS = frozenset(
 
 GOOD, BAD, SHORT = "text", "boilerplate", "short"
 LONG_BLOCK = 70  # code points from which a block is decided by itself
-STOP_SHARE = 0.2
+SURE_BLOCK = 400  # code points from which a lack of stop words is no accident
+STOP_SHARE = 0.15
 LINK_SHARE = 0.5
 
 
@@ -62,7 +63,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     Returns ``<id_col>``, the columns ``keep`` and ``blocks``: each block's text,
     with character references decoded and white space runs as one space, and its
     label (``text`` or ``boilerplate``), in page order.  A null or empty page
-    has no blocks.
+    has no blocks; repeated rows give their blocks each.
     """
     rows = pages.select(pages[id_col].alias("id"), *(pages[c].alias(f"keep_{c}") for c in keep), pages[html_col].alias("html"))
     kept = [c for c in rows.columns if c != "html"]
@@ -157,12 +158,12 @@ def _marked(attributes: str) -> bool:
 def stop_words_fit(blocks: list[Block]) -> bool:
     """Whether at least half of the page's long blocks, by length, are prose in a language of the stop words."""
     long = [b for b in blocks if not b.aside and len(b.text) >= LONG_BLOCK and b.linked <= LINK_SHARE * len(b.text)]
-    return 2 * sum(len(b.text) for b in long if has_stop_words(b.text)) >= sum(len(b.text) for b in long)
+    return 2 * sum(len(b.text) for b in long if stop_share(b.text) >= STOP_SHARE) >= sum(len(b.text) for b in long)
 
 
-def has_stop_words(text: str) -> bool:
+def stop_share(text: str) -> float:
     words = text.lower().split()
-    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / max(len(words), 1)
 
 
 def first_label(block: Block, has_article: bool, by_words: bool) -> str:
@@ -174,7 +175,11 @@ def first_label(block: Block, has_article: bool, by_words: bool) -> str:
         return BAD if size >= LONG_BLOCK or not has_article else SHORT
     if size < LONG_BLOCK:
         return SHORT
-    return GOOD if not by_words or has_stop_words(block.text) else BAD
+    share = stop_share(block.text) if by_words else 1
+    if share >= STOP_SHARE:
+        return GOOD
+    sentence = share or block.text[-1] in ".!?"  # lists of names and keywords are neither
+    return SHORT if sentence and size < SURE_BLOCK else BAD
 
 
 def settle(blocks: list[Block], labels: list[str], has_article: bool) -> list[str]:

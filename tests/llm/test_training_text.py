@@ -473,3 +473,21 @@ def test_key_inside_a_strong_finding_is_not_reported_again():
     text = "AKIA" + "Z" * 16 + " token=" + "0a" * 14 + "." + "aB3" * 11
     found = secret_scan.find_secrets(text)
     assert [kind for _, kind, _, _ in found] == ["access", "assign", "hex"]
+
+
+def test_main_text_of_pages_without_an_article_tag(spark, data_dir):
+    """Stop words, links and neighbours find what the tag tells."""
+    pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet")).select("page_id", "html")
+    bare = pages.withColumn("html", F.regexp_replace("html", r"<(/?)(article|main)\b", "<$1div"))
+    text = lambda df: {r.page_id: [b.text for b in r.blocks if b.label == main_text.GOOD] for r in main_text.extract_main_text(df).collect()}
+    with_tag, without = text(pages), text(bare)
+    assert sum(with_tag[p] == without[p] for p in with_tag) >= 0.98 * len(with_tag)
+    assert all(set(without[p]) <= set(with_tag[p]) for p in with_tag)
+
+
+def test_main_text_of_odd_rows(spark):
+    page = "<div>" + "The house was sold to the man who had seen it before and it is now his. " * 3 + "</div>"
+    rows = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, page, 0), (3, page, 0), (None, "<nav>x</nav>", 0)], "page_id bigint, html string, blocks int")
+    found = main_text.extract_main_text(rows).collect()
+    assert sorted((r.page_id or 0, len(r.blocks)) for r in found) == [(0, 1), (1, 0), (2, 0), (3, 1), (3, 1)]
+    assert main_text.extract_main_text(rows.limit(0)).collect() == []
