@@ -8,6 +8,8 @@ plus a count and rounded once, half up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,16 @@ from quarry.operators.dedup import ARRIVAL
 SUMMARY_KEY = ("company_id", "event_type", "business_context", "date_hour")
 
 
-def _arrival_struct(value: str):
-    return F.struct(*[F.col(c) for c in ARRIVAL], F.col(value).alias("v"))
+def _arrival_struct(value: str, order: Sequence[str] = ARRIVAL):
+    return F.struct(*[F.col(c) for c in order], F.col(value).alias("v"))
 
 
-def hourly_summary_partials(silver: DataFrame, by_arrival: bool = False) -> DataFrame:
+def hourly_summary_partials(silver: DataFrame, by_arrival: bool = False, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Hourly groups with ``event_count``, first/last timestamp by arrival and the score sum.
 
     Rows need a company and a timestamp; a null context counts as 'other' and
     a null score as 0.  The hour is that of the event time, or of the arrival
-    time with ``by_arrival``.
+    time with ``by_arrival``.  ``order`` names the columns that tell which row came first.
     """
     hour_of = F.col("kafka_ts") if by_arrival else F.timestamp_millis(F.col("timestamp"))
     rows = (
@@ -36,8 +38,8 @@ def hourly_summary_partials(silver: DataFrame, by_arrival: bool = False) -> Data
     )
     return rows.groupBy(*SUMMARY_KEY).agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.min(_arrival_struct("timestamp")).alias("_first"),
-        F.max(_arrival_struct("timestamp")).alias("_last"),
+        F.min(_arrival_struct("timestamp", order)).alias("_first"),
+        F.max(_arrival_struct("timestamp", order)).alias("_last"),
         F.sum(F.coalesce(score_hundredths(F.col("data_quality_score")), F.lit(0))).alias("score_sum_hundredths"),
     ).select(
         *SUMMARY_KEY,
@@ -59,6 +61,11 @@ def hourly_summary(silver: DataFrame, by_arrival: bool = False) -> DataFrame:
     return finish_summary(hourly_summary_partials(silver, by_arrival))
 
 
+def hourly_summary_of_gold(gold: DataFrame) -> DataFrame:
+    """The hourly summary of stored events; the first to be stored counts as the first to arrive."""
+    return finish_summary(hourly_summary_partials(gold, order=("created_at", "event_id")))
+
+
 def company_type_activity(silver: DataFrame) -> DataFrame:
     """Per (company, type): count, and the timestamps of the first and last arrivals."""
     return silver.groupBy("company_id", "event_type").agg(
