@@ -45,7 +45,7 @@ class KeyedStore:
         dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         dealt.write.mode("overwrite").partitionBy("bucket").parquet(folder)
         # A version without rows still tells its columns.
-        self.spark.createDataFrame([], rows.schema).write.parquet(os.path.join(folder, "bucket=-1"))
+        rows.limit(0).write.parquet(os.path.join(folder, "bucket=-1"))
 
     def start(self, rows: DataFrame, version: int) -> None:
         """Keep ``rows`` as the table before its first micro-batch, unless one before ``version`` has been written."""
@@ -59,7 +59,8 @@ class KeyedStore:
             rows = rows.unionByName(gone.select(self.key, F.lit(True).alias(GONE)), allowMissingColumns=True)
         self._write(rows, self.path, version)
         if self.compact_every and (version + 1) % self.compact_every == 0:
-            self._write(self._newest(self._changes(version + 1)), self._snapshots, version)
+            # A replay must not start from the snapshot that it is about to write again.
+            self._write(self._newest(self._changes(version + 1, snapshot_before=version)), self._snapshots, version)
 
     def table(self, before: int | None = None) -> DataFrame | None:
         """The current row of every key, as of the micro-batches before ``before`` (all by default); None if nothing was written."""
@@ -81,10 +82,10 @@ class KeyedStore:
     def _snapshots(self) -> str:
         return os.path.join(self.path, "_snapshots")
 
-    def _changes(self, before: int | None) -> DataFrame | None:
-        within = lambda path: [v for v in versions_in(self.spark, path) if before is None or v < before]
-        snapshot = max(within(self._snapshots), default=None)
-        later = [v for v in within(self.path) if snapshot is None or v > snapshot]
+    def _changes(self, before: int | None, snapshot_before: int | None = None) -> DataFrame | None:
+        within = lambda path, end: [v for v in versions_in(self.spark, path) if end is None or v < end]
+        snapshot = max(within(self._snapshots, before if snapshot_before is None else snapshot_before), default=None)
+        later = [v for v in within(self.path, before) if snapshot is None or v > snapshot]
         read = lambda path, versions: self.spark.read.option("basePath", path).parquet(*(os.path.join(path, f"batch_id={v}") for v in versions))
         parts = [read(self._snapshots, [snapshot])] if snapshot is not None else []
         parts += [read(self.path, later)] if later else []

@@ -36,6 +36,16 @@ def test_store_keeps_the_newest_row_of_each_key(spark, compact_every):
     assert held(store.lookup(rows(("b", 0), (None, 0), ("y", 0)))) == sorted([("b", 4), (None, 3)], key=repr)
 
 
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_a_repeated_write_replaces_the_first_one(spark, compact_every):
+    store = KeyedStore(spark, os.path.join(_tmp(), "t"), key="k", buckets=4, compact_every=compact_every)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k string, v int")
+    store.append(rows(("a", 1), ("b", 1)), 0)
+    store.append(rows(("a", 2), ("c", 2)), 1)
+    store.append(rows(("b", 3)), 1)
+    assert sorted(tuple(r) for r in store.table().collect()) == [("a", 1), ("b", 3)]
+
+
 def test_a_write_and_a_lookup_cost_as_much_as_their_keys(spark):
     path = os.path.join(_tmp(), "t")
     store = KeyedStore(spark, path, key="k", buckets=64)
