@@ -37,8 +37,9 @@ def mix_sources(
 
     ``weights`` go to the sources by name (code points, null last) and repeat.
     Returns ``<id_col>``, ``<source_col>``, ``size`` (words; 0 for a null text),
-    ``source_size``, ``target`` (words of the source in the mix) and ``taken``
-    (words of this document, repeats counted, at most ``max_repeats * size``).
+    ``source_size``, ``target`` (words of the source in the mix), ``taken``
+    (words of this document, repeats counted, at most ``max_repeats * size``) and
+    ``row_key`` (a hash of id and text, by which ``mixed_documents`` finds the row).
     Blocks have ``block_words`` words, fewer where the smallest target asks for it.
     The same rows and seed give the same mix.  Rows that are equal in id are
     documents of their own; a source without words gets nothing.
@@ -46,7 +47,8 @@ def mix_sources(
     spark = docs.sparkSession
     sized = stored(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
                                F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-                               F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]).alias("draw")), "mix-sizes")
+                               F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]).alias("draw"),
+                               F.xxhash64(docs[id_col], docs[text_col]).alias("row_key")), "mix-sizes")
     sizes = {r.source: r.words for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = capped_targets([sizes[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], max_repeats)
@@ -69,25 +71,27 @@ def mix_sources(
     rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
     taken = F.col("passes") * F.col("size") + _chosen_before(F.col("end"), block_words) - _chosen_before(F.col("start"), block_words)
     return rows.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                       taken.cast("bigint").alias("taken"))
+                       taken.cast("bigint").alias("taken"), "row_key")
 
 
 def mixed_documents(
     docs: DataFrame, mixed: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", seed: int = 42,
 ) -> DataFrame:
-    """Rows of ``docs`` in whole copies, as many of each source as its target in the mix asks for.
+    """Rows of ``docs`` in whole copies, as many of each as the mix takes of its words.
 
-    ``mixed`` is the result of ``mix_sources`` for ``docs``.  A source's rate is
-    its target for each of its words.  Every document has the whole part of the
-    rate as copies, and one more where a seeded hash of it falls below the rest,
-    so long and short documents stay alike.  Those without words are left out.
+    ``mixed`` is the result of ``mix_sources`` for ``docs``.  A document of which
+    the mix takes ``taken`` of ``size`` words has the whole part of their ratio
+    as copies, and one more where a seeded hash of it falls below the rest, so
+    the words of each source come near those taken.  Rows that are equal in id,
+    text and source share what is taken of them.
     """
-    rates = mixed.where("source_size > 0").groupBy(F.col(source_col).alias("of_source")).agg(
-        F.max(F.col("target") / F.col("source_size")).alias("rate"))
-    rate = rates["rate"]
-    rows = docs.where(docs[text_col].rlike(WORD)).join(F.broadcast(rates), docs[source_col].eqNullSafe(rates["of_source"]))
-    draw = F.pmod(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), F.lit(1 << 30)) / (1 << 30)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    takes = mixed.where("taken > 0").groupBy("row_key", F.col(source_col).alias("of_source")).agg(
+        (F.sum("taken") / F.sum("size")).alias("times"))
+    times = takes["times"]
+    same_row = F.xxhash64(docs[id_col], docs[text_col]) == takes["row_key"]
+    rows = docs.join(takes, same_row & docs[source_col].eqNullSafe(takes["of_source"]))
+    draw = F.pmod(F.xxhash64(F.lit(seed), takes["row_key"]), F.lit(1 << 30)) / (1 << 30)
+    copies = (F.floor(times) + (draw < times - F.floor(times)).cast("int")).cast("int")
     copied = rows.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.explode(F.array_repeat(F.lit(1), copies)))
     return copied.select("row.*")
 

@@ -367,6 +367,13 @@ def test_mixed_documents_meet_targets_whatever_their_length(spark):
             assert abs(found[r.source, long] / own - r.target / r.source_size) < 0.1 * r.target / r.source_size
 
 
+def test_copies_follow_what_the_mix_takes_of_each_document(spark):
+    docs = spark.createDataFrame([(i if i % 5 else None, f"{i} " * (i + 1), "ab"[i % 2]) for i in range(40)], "doc_id bigint, text string, source string")
+    mixed = apportion.mix_sources(docs, (1,)).withColumn("taken", F.col("size") % 4 * F.col("size"))
+    copies = collections.Counter(len(r.text.split()) for r in apportion.mixed_documents(docs, mixed).collect())
+    assert copies == {size: size % 4 for size in range(1, 41) if size % 4}
+
+
 def test_repeated_and_missing_ids_in_the_pipeline(spark, data_dir):
     import corpus_pipeline
 
