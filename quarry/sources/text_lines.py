@@ -29,10 +29,11 @@ def numbered(lines: DataFrame) -> DataFrame:
 
     Large files are read in blocks by several tasks.  Lines are counted by
     block, and the counts before a block give its first number, so no file has
-    to pass through one task.  The lines are written once for this.
+    to pass through one task.  The lines are written once for this, and stay
+    where they are read: the small table of blocks goes to them.
     """
     held = stored(lines.withColumn("at", F.monotonically_increasing_id()), "lines")
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = held.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     shifts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return held.join(shifts, ["file_name", "block"]).select("raw_line", "file_name", (F.col("at") + F.col("shift")).alias("line_no"))
+    return held.join(F.broadcast(shifts), ["file_name", "block"]).select("raw_line", "file_name", (F.col("at") + F.col("shift")).alias("line_no"))
