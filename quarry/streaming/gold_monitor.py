@@ -18,7 +18,7 @@ from quarry.operators import upsert
 from quarry.operators.dedup import ARRIVAL
 from quarry.plans import strict
 from quarry.plans.gold import GOLD_COLUMNS, UPDATE_COLUMNS, loadable
-from quarry.session import work_dir
+from quarry.session import stored as written, work_dir
 from quarry.sources import tables
 from quarry.streaming import incremental as inc
 from quarry.streaming.keyed_store import START, KeyedStore, versions_in
@@ -72,7 +72,8 @@ def load_days(messages: DataFrame, begins: dt.date, gold_start: DataFrame, out_d
     gold.start(gold_start.select("event_id", *GOLD_COLUMNS), (begins - EPOCH).days)
     stored = gold.lookup(first, before=START + 1).withColumn("day", F.lit(None).cast("date"))
     merged = upsert.merge(stored, loadable(first), "event_id", (*GOLD_COLUMNS, "day"), update_cols=(*UPDATE_COLUMNS, "day"))
-    changes = merged.where("_action != 'kept'").persist()
+    # Written by day, so that each day's load reads its own rows only.
+    changes = written(merged.where("_action != 'kept'").hint("rebalance", "day"), "changes", "day")
     newest_first = Window.partitionBy("day").orderBy(F.desc("timestamp"), "event_id")
     newest = changes.where("_action = 'inserted'").withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= NEWEST)
 
@@ -89,7 +90,7 @@ def load_days(messages: DataFrame, begins: dt.date, gold_start: DataFrame, out_d
         top = sorted(top + [tuple(e) for e in (newest[day].events if day in newest else [])], key=lambda e: (-e[0], e[1].encode()))[:NEWEST]
         row = (day, n, n - good, good - new, new - updated - inserted, updated, inserted, total, top)
         inc.write_batch(spark.createDataFrame([row], MONITOR_SCHEMA), os.path.join(out_dir, "monitor"), version)
-    for rows in (changes, first, ids):
+    for rows in (first, ids):
         rows.unpersist()
 
 
