@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
-from quarry.session import work_dir
+from quarry.session import stored, work_dir
 from quarry.sources import tables
 
 # What identifies a record of each store; the parts are joined by the separator.
@@ -29,6 +29,7 @@ REFERENCES = {
     "output_topics": (":", ("topic", "kafka_partition", "kafka_offset")),
 }
 DELETED, TRIMMED = "deleted", "trimmed"
+SHORT_ESCAPED = '"\\/\b\f\n\r\t'  # what JSON may write as a backslash and one character
 
 
 def unescaped(text: Column) -> Column:
@@ -44,7 +45,8 @@ def names_any(text: Column, user_ids: Sequence[str]) -> Column:
     """Whether ``text`` is one of the ids or holds one directly between double quotes (false for a null text).
 
     The text is cut at its quotes and each piece looked up in the set of ids,
-    so the time does not depend on how many ids there are.
+    so the time does not depend on how many ids there are.  Escapes are only
+    replaced in texts that may name an id behind them.
     """
     plain = unescaped(text)
     pieces = F.split(plain, '"')
@@ -53,7 +55,19 @@ def names_any(text: Column, user_ids: Sequence[str]) -> Column:
     for user_id in user_ids:
         if '"' in user_id:  # such an id is cut apart itself
             found = found | plain.contains(f'"{user_id}"')
-    return F.coalesce(found, F.lit(False))
+    return F.coalesce(may_name_any(text, user_ids) & found, F.lit(False))
+
+
+def may_name_any(text: Column, user_ids: Sequence[str]) -> Column:
+    """False only for texts that ``names_any`` does not find, told without replacing escapes.
+
+    Without ``\\u`` escapes, an id of ordinary characters stands in the text as it
+    is, right after a quote and right before one, which may have a backslash.
+    """
+    if any(c in user_id for user_id in user_ids for c in SHORT_ESCAPED):
+        return F.lit(True)
+    pieces = F.regexp_extract_all(text, F.lit(r'(?<=")[^"\\]++(?=\\?")'), F.lit(0))
+    return text.isin(*user_ids) | text.contains("\\u") | F.exists(pieces, lambda piece: piece.isin(*user_ids))
 
 
 def record_names_any(records: DataFrame, user_ids: Sequence[str]) -> Column:
@@ -105,12 +119,14 @@ def erase(stores: Mapping[str, DataFrame], user_ids: Sequence[str], out_dir: str
         ref = F.concat_ws(separator, *(F.col(c).cast("string") for c in key))
         marked = mark(records, ids, "body" if store == "landed_requests" else None) if ids else records.withColumn(
             "action", F.lit(None).cast("string"))
+        marked = marked.persist()  # searched once, for the new store and for the report
         path = os.path.join(out_dir, store)
         marked.where(F.coalesce(F.col("action") != DELETED, F.lit(True))).drop("action").write.parquet(path)
         left = records.sparkSession.read.parquet(path)
         if ids and not left.where(record_names_any(left, ids)).isEmpty():
             raise RuntimeError(f"{store} still names an erased user")
-        reports.append(marked.where("action is not null").select(F.lit(store).alias("store"), ref.alias("ref"), "action"))
+        reports.append(stored(marked.where("action is not null").select(F.lit(store).alias("store"), ref.alias("ref"), "action"), "erased"))
+        marked.unpersist()
     return functools.reduce(DataFrame.unionByName, reports).distinct()
 
 

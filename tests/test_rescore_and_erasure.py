@@ -123,3 +123,8 @@ def test_ids_are_found_behind_escapes_and_only_whole(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.named for r in df.select("i", erasure.names_any(df.t, users).alias("named")).collect()}
     assert got == {i: names(t, users) for i, t in enumerate(texts)}
+    ordinary = ["ann", "zoë"]
+    found = df.select("i", erasure.names_any(df.t, ordinary).alias("named"), erasure.may_name_any(df.t, ordinary).alias("maybe")).collect()
+    assert {r.i: r.named for r in found} == {i: names(t, ordinary) for i, t in enumerate(texts)}
+    assert [texts[r.i] for r in found if r.maybe is False] == [
+        "", "Ann", "annie", '{"u":"annie"}', '{"u":" ann"}', '{"u":"q\\"t"}', '{"u":"back\\\\slash"}', '{"u":"ann', "\\", '{"u":"ann\\\\"}']
