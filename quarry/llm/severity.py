@@ -122,9 +122,14 @@ def _log_odds(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Colum
     return F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n_clean + 1))
 
 
-def word_features(word: str) -> list[str]:
-    """A word and its beginnings."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
+def word_features(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The words themselves, then their beginnings of each length: distinct features, and each word's place among them or -1."""
+    yield words, np.arange(len(words))
+    length = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+    for n in PREFIXES:
+        starts = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "")
+        coded = pc.if_else(pa.array(length >= n), starts, None).dictionary_encode()
+        yield coded.dictionary, pc.fill_null(coded.indices, -1).to_numpy().astype(np.int64)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -144,22 +149,17 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in text_slices(batches, size=SLICE):
         words, index, row = _words(batch.column("text"))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-        names: dict[str, int] = {}
-        of_word = [[names.setdefault(f, len(names)) for f in word_features(w)] for w in words.to_pylist()]
         pairs = np.unique(row.astype(np.int64) << 32 | index)
-        size = np.array([len(f) for f in of_word] or [0])
-        starts, flat = np.cumsum(size) - size, np.array([f for fs in of_word for f in fs] or [0])
-        word, text = pairs & 0xFFFFFFFF, pairs >> 32
-        count = size[word] if len(word) else np.zeros(0, np.int64)
-        at = np.repeat(starts[word] - (np.cumsum(count) - count), count) + np.arange(count.sum()) if len(word) else np.zeros(0, np.int64)
-        pairs = np.unique(np.repeat(text, count) << 32 | flat[at])
-        feature, is_toxic = pairs & 0xFFFFFFFF, toxic[pairs >> 32]
-        listed = np.array(list(names), object)
-        for side in (True, False):
-            n = np.bincount(feature[is_toxic == side], minlength=len(listed))
-            some = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([side] * len(some), pa.bool_()), pa.array(listed[some], pa.string()), pa.array(n[some])],
-                                             names=["toxic", "feature", "n"])
+        text, word = pairs >> 32, pairs & 0xFFFFFFFF
+        for names, place in word_features(words):
+            feature = place[word]
+            pairs = np.unique((text << 32 | feature)[feature >= 0])
+            feature, is_toxic = pairs & 0xFFFFFFFF, toxic[pairs >> 32]
+            for side in (True, False):
+                n = np.bincount(feature[is_toxic == side], minlength=len(names))
+                some = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), side)), names.take(pa.array(some)), pa.array(n[some])],
+                                                 names=["toxic", "feature", "n"])
 
 
 class _Grader:
@@ -179,19 +179,21 @@ class _Finder:
     """Finds the model's features in texts."""
 
     def __init__(self, names: list[str]):
-        self.place = {name: i for i, name in enumerate(names)}
+        self.names = pa.array(names, pa.string())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row and feature of each distinct feature found, and per text the share of words with features."""
         words, index, row = _words(texts)
-        found = [[self.place[f] for f in word_features(w) if f in self.place] for w in words.to_pylist()]
-        marked = np.array([bool(f) for f in found] or [False])
-        total = np.bincount(row, minlength=len(texts))
-        hit = marked[index] if len(index) else np.zeros(0, bool)
-        index, row = index[hit], row[hit]
-        density = np.bincount(row, minlength=len(texts)) / np.maximum(total, 1)
-        pairs = {(r, f) for r, w in zip(row.tolist(), index.tolist()) for f in found[w]}
-        at, columns = (np.array(x, np.int64) for x in zip(*sorted(pairs))) if pairs else (np.zeros(0, np.int64),) * 2
+        marked, pairs = np.zeros(len(words), bool), []
+        for features, place in word_features(words):
+            known = pc.fill_null(pc.index_in(features, value_set=self.names), -1).to_numpy().astype(np.int64)
+            column = np.append(known, -1)[place]  # of each word; the last entry is for words without such a feature
+            marked |= column >= 0
+            hit = column[index] >= 0
+            pairs.append(np.unique(row[hit].astype(np.int64) << 32 | column[index[hit]]))
+        density = np.bincount(row[marked[index]], minlength=len(texts)) / np.maximum(np.bincount(row, minlength=len(texts)), 1)
+        pairs = np.sort(np.concatenate(pairs))
+        at, columns = pairs >> 32, pairs & 0xFFFFFFFF
         return at, columns, np.log1p(100 * density)
 
 

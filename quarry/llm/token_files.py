@@ -21,7 +21,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,7 +37,7 @@ MAGIC = b"QTF1"
 HEAD = struct.Struct(">4sBQQQQqQQ")
 # Ids of one segment, about; a longer document is still one segment.
 SEGMENT_TOKENS = 16 << 20
-# Words whose ids a worker remembers.
+# Words whose ids a task remembers.
 KNOWN_WORDS = 1 << 20
 
 # A text is cut before each single space between two visible characters.  Byte-level splitting puts a space at the
@@ -61,7 +60,7 @@ def write_token_files(
     ordered = rows.repartitionByRange(F.col("id")).sortWithinPartitions("id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = Encoder(tokenizer)  # of this task only: workers live on, and its words would fill their memory
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         part, number, parts, held = TaskContext.get().partitionId(), 0, [], 0
         for batch in text_slices(batches):
@@ -154,11 +153,6 @@ def _row(data: bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["segment"])
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 class Encoder:
     """Encodes batches of texts, each distinct word once while it is remembered.
 

@@ -1,11 +1,13 @@
 """Training-text operators against brute force on small rows, odd ones included."""
 
 import collections
+import gc
 import hashlib
 import os
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -249,6 +251,26 @@ def test_severity_on_held_out_texts(spark, docs, nothing):
     assert severity.grade_texts(docs, empty).where("rejected").count() == 0
 
 
+def test_severity_features_of_a_slice():
+    texts = ["Übermäßig übermut abc", "abcd ABCDE abcdef, abcd", "", None, "日本語の長い単語 abc", "übermut"]
+    expected = collections.Counter()
+    for i, text in enumerate(texts):
+        words = {w for w in re.split(severity.NOT_WORD, (text or "").lower()) if w}
+        expected.update((i % 2 == 1, f) for f in words | {w[:n] + "*" for w in words for n in severity.PREFIXES if len(w) >= n})
+    count = lambda texts: severity._feature_rows(iter([pa.record_batch({"text": texts, "toxic": [i % 2 == 1 for i in range(len(texts))]})]))
+    found = [((r["toxic"], r["feature"]), r["n"]) for batch in count(texts) for r in batch.to_pylist()]
+    assert len(found) == len(expected) and dict(found) == expected
+
+    letters = str.maketrans("0123456789", "abcdefghij")
+    many = [" ".join(f"{i * 7919:010}"[::-1].translate(letters) for i in range(start, start + 1000)) for start in range(0, 100_000, 1000)]  # made-up words
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in count(many)) > 100_000
+        assert tracemalloc.get_traced_memory()[1] < 150 * 100_000  # a Python object for each feature takes more
+    finally:
+        tracemalloc.stop()
+
+
 def test_severity_in_a_language_with_few_toxic_texts(spark):
     rng = random.Random(4)
     calm = {"a": ["tree", "house", "water", "stone", "light", "paper"], "b": ["drevo", "hisha", "vodar", "kamen", "luchek", "papir"]}
@@ -410,6 +432,17 @@ def test_named_token_in_a_text_is_encoded_as_the_library_does():
     assert ids.tolist() == [i for text in want for i in text] and lengths.tolist() == [len(text) for text in want]
 
 
+def test_workers_keep_no_encoder_after_writing_token_files(spark, tmp_path):
+    docs = spark.range(0, 64, 1, 8).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), queries.tokenizer_path(), 2)
+
+    def encoders(batches):
+        for batch in batches:
+            yield pa.record_batch({"n": [sum(type(o) is token_files.Encoder for o in gc.get_objects())] * batch.num_rows})
+
+    assert docs.mapInArrow(encoders, "n bigint").where("n > 0").count() == 0
+
+
 def test_encoder_forgets_no_id_when_its_memory_is_full(monkeypatch):
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
     encoder, other = token_files.Encoder(queries.tokenizer_path()), token_files.Encoder(queries.tokenizer_path())
